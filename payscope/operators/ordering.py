@@ -114,3 +114,38 @@ def running_totals(
         )
     drop = [BUCKET] + [f"_v_{n}" for n in values] + [f"_o_{n}" for n in values]
     return out.drop(*drop)
+
+
+def next_in_order(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[Column | str],
+    key: Column | str,
+    columns: Sequence[str],
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    descending: bool = False,
+) -> DataFrame:
+    """Add ``_next_<c>`` for each of ``columns``: the value on the next row in order, NULL on the last.
+
+    Equivalent to ``F.lead(c).over(Window.partitionBy(...).orderBy(...))`` but
+    bucketed like :func:`running_totals`: a bucket's last row takes the first
+    row of the following non-empty bucket from a per-bucket table.  The
+    leading order key must be unique within a partition.
+    """
+    parts = list(partition_by)
+    staged = add_order_bucket(df, key, rows_per_bucket, descending=descending)
+    lead_key = F.col(key) if isinstance(key, str) else key
+    first_pick = F.min_by if not descending else F.max_by
+    per_bucket = staged.groupBy(*parts, BUCKET).agg(
+        *[first_pick(c, lead_key).alias(f"_first_{c}") for c in columns]
+    )
+    ordered = Window.partitionBy(*parts).orderBy(BUCKET)
+    carry = per_bucket.select(
+        *parts, BUCKET, *[F.lead(f"_first_{c}").over(ordered).alias(f"_carry_{c}") for c in columns]
+    )
+    joined = join_on_keys(staged, carry, parts + [BUCKET])
+    inner = Window.partitionBy(*parts, BUCKET).orderBy(*order_by)
+    out = joined
+    for c in columns:
+        out = out.withColumn(f"_next_{c}", F.coalesce(F.lead(c).over(inner), F.col(f"_carry_{c}")))
+    return out.drop(BUCKET, *[f"_carry_{c}" for c in columns])
