@@ -119,3 +119,32 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.user_fraud_summary(_txns(spark, data_dir))
+
+
+def chrono_split(spark: SparkSession, data_dir: str, train_frac: float = 0.6, val_frac: float = 0.2) -> DataFrame:
+    from payscope.operators.splits import chrono_split as split
+
+    return split(_txns(spark, data_dir).select("txn_id", "ts"), train_frac, val_frac).select("txn_id", "ts", "split")
+
+
+def positive_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    from payscope.operators.features import positive_weight
+    from payscope.operators.splits import chrono_split as split
+
+    rows = split(_txns(spark, data_dir).select("txn_id", "ts", "is_fraud"))
+    return positive_weight(rows.filter(F.col("split") == "train"))
+
+
+def gbt_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from payscope.operators.features import gbt_feature_table as table
+
+    return table(_txns(spark, data_dir))
+
+
+def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    from payscope.operators.features import one_hot_slots
+    from payscope.operators.splits import chrono_split as split
+
+    rows = split(_txns(spark, data_dir).select("txn_id", "ts", "device", "country"))
+    out = one_hot_slots(rows, rows.filter(F.col("split") == "train"), ["device", "country"])
+    return out.select("txn_id", "device_slot", "country_slot", "n_device_slots", "n_country_slots")
