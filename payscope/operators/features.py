@@ -11,6 +11,7 @@ from payscope.functions.columns import day_of_week, hour_of_day
 from payscope.operators.quantiles import median_value
 from payscope.operators.sequences import user_prior_avg
 from payscope.operators.splits import chrono_split
+from payscope.session import materialize
 
 
 def balanced_weights(df: DataFrame, label: str = "Class") -> DataFrame:
@@ -85,7 +86,7 @@ def gbt_feature_table(txns: DataFrame, train_frac: float = 0.6, val_frac: float
     is the exact median amount of training rows, so nothing from validation or
     test leaks into the features.
     """
-    split = chrono_split(txns, train_frac, val_frac)
+    split = materialize(chrono_split(txns, train_frac, val_frac))
     med = median_value(split.filter(F.col("split") == "train"), "amount", "_fill")
     staged = split.crossJoin(F.broadcast(med))
     feats = user_prior_avg(staged, fill_value=F.col("_fill"))

@@ -14,8 +14,8 @@ computes the same running totals in three balanced steps:
 3. Join those offsets back on (key, bucket) and finish with a window over
    (key, bucket), so the hot key's rows spread over many tasks.
 
-The bucket statistics are a one-row aggregate joined to every row by a
-broadcast of that single row.
+The bucket statistics (minimum, maximum and count of the leading key) are
+one small aggregate read on the driver and frozen into the plan as literals.
 """
 
 from __future__ import annotations
@@ -44,22 +44,22 @@ def add_order_bucket(
     """
     k = F.col(key) if isinstance(key, str) else key
     kd = k.cast("double")
-    stats = df.agg(
-        F.min(kd).alias("_bk_lo"),
-        F.max(kd).alias("_bk_hi"),
-        F.count(F.lit(1)).alias("_bk_n"),
-    )
-    out = df.crossJoin(F.broadcast(stats))
-    width = (F.col("_bk_hi") - F.col("_bk_lo")) * F.lit(float(rows_per_bucket)) / F.col("_bk_n")
-    pos = F.when(width > 0, F.floor((kd - F.col("_bk_lo")) / width)).otherwise(F.lit(0))
-    if descending:
-        pos = F.when(width > 0, F.floor((F.col("_bk_hi") - kd) / width)).otherwise(F.lit(0))
+    # Three numbers reach the driver and return as literals, so the input is
+    # not referenced a second time by the plan.
+    lo, hi, n = df.agg(F.min(kd), F.max(kd), F.count(F.lit(1))).first()
+    if lo is None or n == 0 or hi == lo:
+        pos = F.lit(0)
+    else:
+        width = (hi - lo) * float(rows_per_bucket) / n
+        pos = F.floor(((F.lit(hi) - kd) if descending else (kd - F.lit(lo))) / F.lit(width))
     bucket = F.when(k.isNull(), F.lit(-1)).otherwise(pos).cast("long")
-    return out.withColumn(name, bucket).drop("_bk_lo", "_bk_hi", "_bk_n")
+    return df.withColumn(name, bucket)
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL; the right side's copies of keys are dropped."""
+    if not keys:
+        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
     renamed = right
     for c in keys:
         renamed = renamed.withColumnRenamed(c, f"_r_{c}")

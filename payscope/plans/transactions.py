@@ -148,3 +148,18 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = split(_txns(spark, data_dir).select("txn_id", "ts", "device", "country"))
     out = one_hot_slots(rows, rows.filter(F.col("split") == "train"), ["device", "country"])
     return out.select("txn_id", "device_slot", "country_slot", "n_device_slots", "n_country_slots")
+
+
+def txn_dedup_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean transaction table partitioned by event date; returns the written table.
+
+    The write overwrites, so rerunning over the same input gives the same table.
+    """
+    from payscope.functions.columns import day_of
+    from payscope.session import run_dir
+    from payscope.sources.tables import FEED_COLUMNS
+
+    out_dir = out_dir or run_dir(spark, "txn_dedup_ingest")
+    clean = _txns(spark, data_dir).withColumn("event_date", day_of("ts"))
+    clean.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(out_dir)
+    return spark.read.parquet(out_dir).select(*FEED_COLUMNS)

@@ -66,3 +66,14 @@ def make_local_parent(path: str) -> None:
     """Create the parent folder of a local output path; remote stores need none."""
     if "://" not in path:
         os.makedirs(os.path.dirname(path.rstrip("/")) or ".", exist_ok=True)
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+
+    Used where several operators that each read their input more than once
+    are stacked: without it the plan, and the work, grow with every layer.
+    The checkpoint survives the loss of the executors that computed it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
