@@ -43,8 +43,10 @@ def clean_transactions(feed: DataFrame) -> DataFrame:
     zero and very large amounts stay.
     """
     shared = [c for c in feed.columns if c not in ("txn_id", "ingest_ts")]
-    # Copies share their values; should one copy miss a value, the others supply it.
-    aggs = [F.min("ingest_ts").alias("ingest_ts")] + [F.any_value(c, True).alias(c) for c in shared]
+    # Copies share their values, so any aggregate that skips NULL returns the
+    # shared value (and fills a value one copy misses).  ``max`` is
+    # deterministic and runs as a hash aggregate with a map-side phase.
+    aggs = [F.min("ingest_ts").alias("ingest_ts")] + [F.max(c).alias(c) for c in shared]
     out = feed.groupBy("txn_id").agg(*aggs)
     if "amount" in out.columns:
         out = out.withColumn("amount", nan_to_null("amount"))
