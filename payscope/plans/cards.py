@@ -196,7 +196,7 @@ def batch_score_feed(
     spark: SparkSession, data_dir: str, bundle_id: str = "card-logreg-0001", head: int = 0,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Score the feeds and write the scored rows to a folder, which is returned as a table."""
+    """Score the feeds and write the scored rows to ``<out_dir>/scored``, returned as a table."""
     out_dir = out_dir or run_dir(spark, "batch_score_feed")
-    score_feed(spark, data_dir, bundle_id, head).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    score_feed(spark, data_dir, bundle_id, head).write.mode("overwrite").parquet(f"{out_dir}/scored")
+    return spark.read.parquet(f"{out_dir}/scored")

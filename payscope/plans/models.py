@@ -159,6 +159,36 @@ def _card_split(spark: SparkSession, data_dir: str, seed: int = 42, split_dir: s
     return rows
 
 
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Length and modification time of every file under ``path``, as one string."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(p, True)
+    parts = []
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join(sorted(parts))
+
+
+def training_dir(spark: SparkSession, data_dir: str, kind: str, **params) -> str:
+    """A folder in the shared directory for one training setting over one input.
+
+    The name is a digest of the input files (names, sizes, modification
+    times) and the settings, so a restarted run - or another job training the
+    same model on the same rows - finds the fitted model instead of training
+    it again, while changed input gets a new folder.
+    """
+    import hashlib
+
+    from payscope.session import shared_dir
+
+    key = input_fingerprint(spark, f"{data_dir.rstrip('/')}/txn_events.parquet")
+    key += "|" + kind + "|" + json.dumps(params, sort_keys=True)
+    return f"{shared_dir(spark)}/models/{kind}-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -254,17 +284,29 @@ def _gbt_report(spark, table, model, with_rounds=False):
     return spark.createDataFrame([wide], schema)
 
 
+def _gbt_rows(spark: SparkSession, data_dir: str, folder: str, with_check: bool = False) -> DataFrame:
+    """The boosted-tree training table, written once under ``folder`` and reused."""
+    path = f"{folder}/rows"
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        table = gbt_training_rows(clean_transactions(read_table(spark, data_dir, "txn_events")))
+        if with_check:
+            table = table.withColumn("_check", F.pmod(F.xxhash64("txn_id"), F.lit(10)) == 0)
+        table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def train_gbt(spark: SparkSession, data_dir: str, n_trees: int = 500, seed: int = 0,
               model_dir: str | None = None) -> DataFrame:
     """Validation and test average precision of weighted, sampled boosted trees.
 
-    ``n_trees`` is the number of boosting rounds (500 by default).
+    ``n_trees`` is the number of boosting rounds (500 by default).  The
+    training table and the fitted pipeline are kept in a folder named after
+    the input and the settings, so a stopped run resumes without retraining.
     """
-    model_dir = model_dir or run_dir(spark, "train_gbt")
-    table = gbt_training_rows(clean_transactions(read_table(spark, data_dir, "txn_events")))
-    table.write.mode("overwrite").parquet(f"{model_dir}-rows")
-    table = spark.read.parquet(f"{model_dir}-rows")
-    model = fit_or_resume(gbt_pipeline(n_trees, True, seed), table.filter(F.col("split") == "train"), model_dir)
+    folder = model_dir or training_dir(spark, data_dir, "gbt", n_trees=n_trees, seed=seed, sampled=True)
+    table = _gbt_rows(spark, data_dir, folder)
+    model = fit_or_resume(gbt_pipeline(n_trees, True, seed), table.filter(F.col("split") == "train"),
+                          f"{folder}/model")
     return _gbt_report(spark, table, model)
 
 
@@ -276,15 +318,13 @@ def train_gbt_histogram(spark: SparkSession, data_dir: str, n_trees: int = 500,
     them (by hash of ``txn_id``) is held back to stop boosting when its loss
     stops falling; ``n_rounds`` is the number of trees kept.
     """
-    model_dir = model_dir or run_dir(spark, "train_gbt_histogram")
-    table = gbt_training_rows(clean_transactions(read_table(spark, data_dir, "txn_events")))
-    table = table.withColumn("_check", F.pmod(F.xxhash64("txn_id"), F.lit(10)) == 0)
-    table.write.mode("overwrite").parquet(f"{model_dir}-rows")
-    table = spark.read.parquet(f"{model_dir}-rows")
+    folder = model_dir or training_dir(spark, data_dir, "gbt_histogram", n_trees=n_trees, seed=seed,
+                                       early_stop_rows=early_stop_rows)
+    table = _gbt_rows(spark, data_dir, folder, with_check=True)
     train = table.filter(F.col("split") == "train")
     big = train.count() > early_stop_rows
     pipeline = gbt_pipeline(n_trees, False, seed, validation_col="_check" if big else None)
-    model = fit_or_resume(pipeline, train, model_dir)
+    model = fit_or_resume(pipeline, train, f"{folder}/model")
     return _gbt_report(spark, table, model, with_rounds=True)
 
 
@@ -302,15 +342,15 @@ def chrono_gbt_train_eval(spark: SparkSession, data_dir: str, min_precision: flo
                           n_trees: int = 500, seed: int = 0, out_dir: str | None = None) -> DataFrame:
     """Chronological boosted-tree run: validation AP and threshold, test confusion and report.
 
-    Writes the fitted pipeline (reused when the run restarts), the validation
-    PR curve and the per-class test report under ``out_dir``.
+    The fitted pipeline is kept like :func:`train_gbt`'s (the same rows and
+    settings give the same model, so either job reuses the other's); the
+    validation PR curve and the per-class test report go under ``out_dir``.
     """
     out_dir = out_dir or run_dir(spark, "chrono_gbt_train_eval")
-    table = gbt_training_rows(clean_transactions(read_table(spark, data_dir, "txn_events")))
-    table.write.mode("overwrite").parquet(f"{out_dir}/rows")
-    table = spark.read.parquet(f"{out_dir}/rows")
+    folder = training_dir(spark, data_dir, "gbt", n_trees=n_trees, seed=seed, sampled=True)
+    table = _gbt_rows(spark, data_dir, folder)
     model = fit_or_resume(gbt_pipeline(n_trees, True, seed), table.filter(F.col("split") == "train"),
-                          f"{out_dir}/model")
+                          f"{folder}/model")
     scored = positive_score(model.transform(table.filter(F.col("split").isin("val", "test"))))
     scored = scored.select("txn_id", "split", "label", "score")
     scored.write.mode("overwrite").parquet(f"{out_dir}/scores")

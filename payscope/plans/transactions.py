@@ -151,9 +151,10 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def txn_dedup_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the clean transaction table partitioned by event date; returns the written table.
+    """Write the clean transaction table to ``<out_dir>/clean``, partitioned by event date.
 
-    The write overwrites, so rerunning over the same input gives the same table.
+    The job replaces only that sub-folder, so rerunning over the same input
+    gives the same table.  Returns the written table.
     """
     from payscope.functions.columns import day_of
     from payscope.session import run_dir
@@ -161,5 +162,6 @@ def txn_dedup_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     out_dir = out_dir or run_dir(spark, "txn_dedup_ingest")
     clean = _txns(spark, data_dir).withColumn("event_date", day_of("ts"))
-    clean.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(out_dir)
-    return spark.read.parquet(out_dir).select(*FEED_COLUMNS)
+    path = f"{out_dir}/clean"
+    clean.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
+    return spark.read.parquet(path).select(*FEED_COLUMNS)
