@@ -77,3 +77,11 @@ def load_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card table as stored: every row, identical copies included."""
     return read_table(spark, data_dir, "card_rows")
+
+
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read headed CSV files; with no ``schema`` the column types are inferred."""
+    reader = spark.read.option("header", True)
+    if schema is not None:
+        return reader.schema(schema).csv(path)
+    return reader.option("inferSchema", True).csv(path)

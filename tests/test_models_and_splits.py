@@ -110,3 +110,23 @@ def test_mlp_job_reports_held_out_sizes(spark, data_root):
     assert (r["n_test"], r["n_val"]) == (n_test, math.ceil(0.2 * (n - n_test)))
     for ap in (r["val_ap"], r["test_ap"]):
         assert ap is None or 0.0 <= ap <= 1.0
+
+
+def test_saved_bundle_scores_identically(spark, data_root, tmp_path):
+    from pyspark.ml.feature import VectorAssembler
+
+    d = os.path.join(data_root, "sf0.01")
+    cards = read_table(spark, d, "card_rows").withColumn("label", F.col("Class").cast("double"))
+    scaler, zcols = models.scaler_transformer(cards, CARD_FEATURES)
+    prep = PipelineModel(stages=[scaler, VectorAssembler(inputCols=zcols, outputCol="features")])
+    rows = models.balanced_weight_column(prep.transform(cards))
+    lr = models.logistic_regression(rows.agg(F.sum("w")).first()[0], max_iter=50).fit(rows)
+    path = str(tmp_path / "bundle")
+    models.save_bundle(PipelineModel(stages=[*prep.stages, lr]), CARD_FEATURES, 0.7, path, "logreg")
+    keyed = cards.withColumn("rid", F.monotonically_increasing_id()).cache()
+    direct = models.positive_score(lr.transform(prep.transform(keyed))).select("rid", "score")
+    loaded = models.score_with_bundle(spark, path, keyed, keep=["rid"])
+    joined = direct.join(loaded, "rid")
+    assert joined.count() == cards.count()
+    assert joined.filter(direct["score"] != loaded["score"]).count() == 0
+    assert joined.filter((loaded["score"] >= 0.7).cast("int") != loaded["pred"]).count() == 0

@@ -36,3 +36,14 @@ def test_report_writes_every_result(spark, data_root, tmp_path):
         clean_transactions(read_table(spark, d, "txn_events"))).count())
     again = {r["result"]: r["n_rows"] for r in reports.drills_report(spark, d, out).collect()}
     assert again == counts
+
+
+def test_csv_round_trip(spark, data_root, tmp_path):
+    from payscope.sources.tables import CARD_COLUMNS, read_csv
+
+    cards = read_table(spark, os.path.join(data_root, "sf0.001"), "card_rows")
+    n = reports.write_csv(cards, str(tmp_path / "cards"))
+    back = read_csv(spark, str(tmp_path / "cards"))
+    assert n == cards.count() and back.columns == CARD_COLUMNS
+    assert same_rows(spark_rows(back.select(*[back[c].cast("double") for c in CARD_COLUMNS])),
+                     spark_rows(cards.select(*[cards[c].cast("double") for c in CARD_COLUMNS])))
