@@ -116,3 +116,82 @@ def test_unscorable_and_unknown_bundles_fail(spark, bundle_table):
         bundles.load_bundle(_bundles(spark, bundle_table), "nn")
     with pytest.raises(bundles.BundleError):
         bundles.load_bundle(_bundles(spark, bundle_table), "nope")
+
+
+def _python_parse(lines):
+    """Independent line-by-line reading of the feed rules, for comparison."""
+    import re
+
+    number = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
+    required = [c for c in CARD_COLUMNS if c != "Class"]
+    headers = {f: t.rstrip("\r") for f, n, t in lines if n == 1}
+    valid, rejected = {}, {}
+    for f, n, text in lines:
+        if n == 1:
+            continue
+        text = text[:-1] if text.endswith("\r") else text
+        head = headers[f]
+        if text.strip() == "" or text == head:
+            continue
+        names = [h.strip() for h in head.split(",")]
+        fields = text.split(",")
+        if any(c not in names for c in required):
+            rejected[(f, n)] = "header"
+            continue
+        if len(fields) != len(names):
+            rejected[(f, n)] = "field_count"
+            continue
+        vals = []
+        for x in fields:
+            x = x.strip()
+            if len(x) >= 2 and x[0] == '"' and x[-1] == '"':
+                x = x[1:-1].strip()
+            vals.append(float(x) if number.fullmatch(x) and math.isfinite(float(x)) else None)
+        row = dict(zip(names, vals))
+        if any(v is None for v in vals) or ("Class" in row and row["Class"] not in (0.0, 1.0)):
+            rejected[(f, n)] = "bad_value"
+            continue
+        valid[(f, n)] = row
+    return valid, rejected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_parse_matches_python_reading(spark, data_root, folder):
+    import os
+
+    from payscope.plans import cards
+
+    d = os.path.join(data_root, folder)
+    raw = [tuple(r) for r in spark.read.parquet(f"{d}/card_csv_lines.parquet").collect()]
+    valid, rejected = _python_parse(raw)
+    rows = {(r["file_id"], r["line_no"]): r for r in cards.parse_feed(spark, d).collect()}
+    assert set(rows) == set(valid)
+    for k, want in valid.items():
+        for c in CARD_COLUMNS:
+            expected = want.get(c)
+            if c == "Class" and expected is not None:
+                expected = int(expected)
+            assert rows[k][c] == expected, (k, c)
+    q = csv_feed.quarantine(csv_feed.classify_lines(spark.read.parquet(f"{d}/card_csv_lines.parquet")))
+    assert {(r["file_id"], r["line_no"]): r["reason"] for r in q.collect()} == rejected
+
+
+def test_feed_scores_match_numpy(spark, data_root):
+    import os
+
+    import numpy as np
+
+    from payscope.plans import cards
+
+    d = os.path.join(data_root, "sf0.01")
+    b = bundles.load_bundle(spark.read.parquet(f"{d}/model_bundles.parquet"), "card-logreg-0001")
+    rows = cards.parse_feed(spark, d).toPandas()
+    x = rows[b["features"]].to_numpy(float)
+    z = b["intercept"] + ((x - np.array(b["means"])) / np.array(b["scales"])) @ np.array(b["weights"])
+    want = dict(zip(zip(rows["file_id"], rows["line_no"]), 1 / (1 + np.exp(-z))))
+    got = cards.score_feed(spark, d).collect()
+    assert len(got) == len(want)
+    for r in got:
+        w = want[(r["file_id"], r["line_no"])]
+        assert r["score"] == pytest.approx(w, rel=1e-9, abs=1e-12)
+        assert r["pred"] == int(r["score"] >= b["threshold"])
