@@ -67,6 +67,7 @@ def threshold_table(
         {"tp": F.col("pos"), "fp": F.col("neg")},
         rows_per_bucket=rows_per_bucket,
         descending=True,
+        stats_from=scored,
     ).select(*groups, "score", "pos", "neg", "tp", "fp")
 
 

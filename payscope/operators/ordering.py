@@ -35,23 +35,30 @@ def add_order_bucket(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     name: str = BUCKET,
     descending: bool = False,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add a long column ``name``, non-decreasing in ``key`` (non-increasing if ``descending``).
 
     ``key`` must be numeric.  The width is ``(max - min) * rows_per_bucket / n``,
     so a table of ``n`` rows has at most ``n / rows_per_bucket + 1`` buckets.
     NULL keys get bucket -1 (they sort first, as Spark sorts NULL first).
+
+    ``stats_from`` is a cheaper table with the same range of ``key`` (for
+    example the raw feed behind a de-duplicated one); bucket bounds only
+    affect balance, never results.
     """
     k = F.col(key) if isinstance(key, str) else key
     kd = k.cast("double")
     # Three numbers reach the driver and return as literals, so the input is
     # not referenced a second time by the plan.
-    lo, hi, n = df.agg(F.min(kd), F.max(kd), F.count(F.lit(1))).first()
+    source = stats_from if stats_from is not None else df
+    lo, hi, n = source.agg(F.min(kd), F.max(kd), F.count(F.lit(1))).first()
     if lo is None or n == 0 or hi == lo:
         pos = F.lit(0)
     else:
         width = (hi - lo) * float(rows_per_bucket) / n
         pos = F.floor(((F.lit(hi) - kd) if descending else (kd - F.lit(lo))) / F.lit(width))
+        pos = F.greatest(F.lit(0), pos)
     bucket = F.when(k.isNull(), F.lit(-1)).otherwise(pos).cast("long")
     return df.withColumn(name, bucket)
 
@@ -77,6 +84,7 @@ def running_totals(
     exclusive: bool = False,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     descending: bool = False,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add running sums of ``values`` over rows in ``order_by`` order within ``partition_by``.
 
@@ -90,7 +98,7 @@ def running_totals(
     staged = df
     for name, expr in values.items():
         staged = staged.withColumn(f"_v_{name}", expr)
-    staged = add_order_bucket(staged, key, rows_per_bucket, descending=descending)
+    staged = add_order_bucket(staged, key, rows_per_bucket, descending=descending, stats_from=stats_from)
 
     totals = staged.groupBy(*parts, BUCKET).agg(
         *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in values]

@@ -42,9 +42,11 @@ def exact_quantiles(
     vals = df.select(*groups, F.col(value).cast("double").alias("_x"))
     vals = vals.filter(F.col("_x").isNotNull() & ~F.isnan("_x"))
     counts = vals.groupBy(*groups, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    # Bucket bounds come from the values before aggregation: same range, no
+    # second run of the aggregate.
     ranked = running_totals(
         counts, groups, ["_x"], _spread(F.col("_x")), {"_cum": F.col("_c")},
-        rows_per_bucket=rows_per_bucket,
+        rows_per_bucket=rows_per_bucket, stats_from=vals,
     )
     sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
     ranked = join_on_keys(ranked, sizes, groups) if groups else ranked.crossJoin(F.broadcast(sizes))

@@ -32,10 +32,12 @@ def user_prior_avg(
     txns: DataFrame,
     fill_value: Column | float | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Mean of the user's strictly earlier non-null amounts, NULL (or ``fill_value``) when none.
 
-    Adds ``user_prior_avg_amount`` and keeps every input column.
+    Adds ``user_prior_avg_amount`` and keeps every input column.  ``stats_from``
+    (for example the raw feed) supplies the time range for the buckets.
     """
     out = running_totals(
         txns,
@@ -48,6 +50,7 @@ def user_prior_avg(
         },
         exclusive=True,
         rows_per_bucket=rows_per_bucket,
+        stats_from=stats_from,
     )
     avg = F.when(F.col("_prior_cnt") > 0, F.col("_prior_sum").cast("double") / F.col("_prior_cnt"))
     if fill_value is not None:
@@ -61,6 +64,7 @@ def _sessions(
     keys: Sequence[str],
     gap_seconds: float,
     rows_per_bucket: int,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Row-level session numbering with carried state across time buckets.
 
@@ -70,7 +74,7 @@ def _sessions(
     """
     keys = list(keys)
     gap_us = int(round(gap_seconds * 1_000_000))
-    staged = add_order_bucket(txns, epoch_micros("ts"), rows_per_bucket)
+    staged = add_order_bucket(txns, epoch_micros("ts"), rows_per_bucket, stats_from=stats_from)
     in_bucket = Window.partitionBy(*keys, BUCKET).orderBy("ts", "txn_id")
     staged = staged.withColumn("_lag_in", F.lag("ts").over(in_bucket))
     staged = staged.withColumn(
@@ -121,9 +125,11 @@ def _sessions(
     )
 
 
-def event_gap(txns: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def event_gap(
+    txns: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, stats_from: DataFrame | None = None
+) -> DataFrame:
     """Seconds since the previous transaction of the same (user, device); NULL for the first."""
-    rows = _sessions(txns, ["user_id", "device"], SESSION_GAP_SECONDS, rows_per_bucket)
+    rows = _sessions(txns, ["user_id", "device"], SESSION_GAP_SECONDS, rows_per_bucket, stats_from)
     return rows.select("txn_id", "user_id", "device", "ts", seconds_between("prev_ts", "ts").alias("gap_seconds"))
 
 
@@ -131,21 +137,25 @@ def sessionize(
     txns: DataFrame,
     gap_seconds: float = SESSION_GAP_SECONDS,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Session number per (user, device); a gap strictly over ``gap_seconds`` starts a new one.
 
     Keeps every input column and adds ``session_id`` and ``starts_session``.
     """
-    return _sessions(txns, ["user_id", "device"], gap_seconds, rows_per_bucket).drop("prev_ts")
+    return _sessions(txns, ["user_id", "device"], gap_seconds, rows_per_bucket, stats_from).drop("prev_ts")
 
 
 def session_summary(
     txns: DataFrame,
     gap_seconds: float = SESSION_GAP_SECONDS,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Per session: events, amount total, first and last ``ts`` (the last event, not plus the gap)."""
-    rows = sessionize(txns.select("txn_id", "user_id", "device", "ts", "amount"), gap_seconds, rows_per_bucket)
+    rows = sessionize(
+        txns.select("txn_id", "user_id", "device", "ts", "amount"), gap_seconds, rows_per_bucket, stats_from
+    )
     out = rows.groupBy("user_id", "device", "session_id").agg(
         F.count(F.lit(1)).alias("n_events"),
         money_sum("amount").alias("total_amt"),
@@ -159,10 +169,12 @@ def user_fraud_summary(
     txns: DataFrame,
     gap_seconds: float = SESSION_GAP_SECONDS,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Per user: transactions, frauds, amount, active period, sessions over devices, distinct devices."""
     rows = sessionize(
-        txns.select("txn_id", "user_id", "device", "ts", "amount", "is_fraud"), gap_seconds, rows_per_bucket
+        txns.select("txn_id", "user_id", "device", "ts", "amount", "is_fraud"), gap_seconds, rows_per_bucket,
+        stats_from,
     )
     return rows.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_txns"),

@@ -172,7 +172,7 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return "|".join(sorted(parts))
 
 
-def training_dir(spark: SparkSession, data_dir: str, kind: str, **params) -> str:
+def training_dir(spark: SparkSession, data_dir: str, kind: str, table: str = "txn_events", **params) -> str:
     """A folder in the shared directory for one training setting over one input.
 
     The name is a digest of the input files (names, sizes, modification
@@ -184,7 +184,7 @@ def training_dir(spark: SparkSession, data_dir: str, kind: str, **params) -> str
 
     from payscope.session import shared_dir
 
-    key = input_fingerprint(spark, f"{data_dir.rstrip('/')}/txn_events.parquet")
+    key = input_fingerprint(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
     key += "|" + kind + "|" + json.dumps(params, sort_keys=True)
     return f"{shared_dir(spark)}/models/{kind}-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
@@ -198,7 +198,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def train_mlp(spark: SparkSession, data_dir: str, seed: int = 42, max_iter: int = 30) -> DataFrame:
     """Held-out average precision of a 64-32 network on standardized card features."""
-    rows = _card_split(spark, data_dir, seed).withColumn("label", F.col("Class").cast("double"))
+    split_dir = training_dir(spark, data_dir, "card_split", table="card_rows", seed=seed)
+    rows = _card_split(spark, data_dir, seed, f"{split_dir}/split").withColumn("label", F.col("Class").cast("double"))
     train = rows.filter(F.col("split") == "train")
     scaler, zcols = scaler_transformer(train, CARD_FEATURES)
     assemble = VectorAssembler(inputCols=zcols, outputCol="features")
@@ -378,14 +379,15 @@ def train_and_select_model(spark: SparkSession, data_dir: str, seed: int = 42, o
                            mlp_max_iter: int = 30) -> DataFrame:
     """Logistic regression versus a 64-32 network on the card table, chosen by validation AP.
 
-    The split is written once under ``out_dir`` and reused by a restarted
-    run.  The chosen model is saved as a bundle - fitted pipeline, ordered
+    The split is written once to a folder named after the input and the
+    seed, and a restarted run reuses it.  The chosen model is saved as a bundle - fitted pipeline, ordered
     feature names and the validation max-F1 threshold - and the test ROC and
     PR points are written beside it.  ``f1_at_best`` is the validation F1
     that chose the threshold; the confusion counts are on test.
     """
+    split_dir = training_dir(spark, data_dir, "card_split", table="card_rows", seed=seed)
     out_dir = out_dir or run_dir(spark, "train_and_select_model")
-    rows = _card_split(spark, data_dir, seed, f"{out_dir}/split").withColumn("label", F.col("Class").cast("double"))
+    rows = _card_split(spark, data_dir, seed, f"{split_dir}/split").withColumn("label", F.col("Class").cast("double"))
     names = [c for c in read_table(spark, data_dir, "card_rows").columns if c not in ("Class", "Time")]
     train = rows.filter(F.col("split") == "train")
     scaler, zcols = scaler_transformer(train, names)

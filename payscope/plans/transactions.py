@@ -88,50 +88,60 @@ def approx_median_amount(spark: SparkSession, data_dir: str, accuracy: int = 10_
 
 
 def user_prior_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = sequences.user_prior_avg(_txns(spark, data_dir).select("txn_id", "user_id", "ts", "amount"))
+    feed = _feed(spark, data_dir)
+    txns = clean_transactions(feed).select("txn_id", "user_id", "ts", "amount")
+    out = sequences.user_prior_avg(txns, stats_from=feed)
     return out.select("txn_id", "user_id", "ts", "amount", "user_prior_avg_amount")
 
 
 def user_prior_avg_filled(spark: SparkSession, data_dir: str, fill_value: float | None = None) -> DataFrame:
     """Prior average with first rows filled by ``fill_value`` or the exact median amount."""
-    txns = _txns(spark, data_dir).select("txn_id", "user_id", "ts", "amount")
+    feed = _feed(spark, data_dir)
+    txns = clean_transactions(feed).select("txn_id", "user_id", "ts", "amount")
     if fill_value is None:
         med = quantiles.median_value(txns, "amount", "_fill")
         staged = txns.crossJoin(F.broadcast(med))
-        out = sequences.user_prior_avg(staged, fill_value=F.col("_fill"))
+        out = sequences.user_prior_avg(staged, fill_value=F.col("_fill"), stats_from=feed)
     else:
-        out = sequences.user_prior_avg(txns, fill_value=fill_value)
+        out = sequences.user_prior_avg(txns, fill_value=fill_value, stats_from=feed)
     return out.select("txn_id", "user_id", "ts", "amount", "user_prior_avg_amount")
 
 
 def event_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.event_gap(_txns(spark, data_dir).select("txn_id", "user_id", "device", "ts"))
+    feed = _feed(spark, data_dir)
+    return sequences.event_gap(clean_transactions(feed).select("txn_id", "user_id", "device", "ts"), stats_from=feed)
 
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = sequences.sessionize(_txns(spark, data_dir).select("txn_id", "user_id", "device", "ts"))
+    feed = _feed(spark, data_dir)
+    out = sequences.sessionize(clean_transactions(feed).select("txn_id", "user_id", "device", "ts"), stats_from=feed)
     return out.select("txn_id", "user_id", "device", "ts", "session_id")
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.session_summary(_txns(spark, data_dir))
+    feed = _feed(spark, data_dir)
+    return sequences.session_summary(clean_transactions(feed), stats_from=feed)
 
 
 def user_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.user_fraud_summary(_txns(spark, data_dir))
+    feed = _feed(spark, data_dir)
+    return sequences.user_fraud_summary(clean_transactions(feed), stats_from=feed)
 
 
 def chrono_split(spark: SparkSession, data_dir: str, train_frac: float = 0.6, val_frac: float = 0.2) -> DataFrame:
     from payscope.operators.splits import chrono_split as split
 
-    return split(_txns(spark, data_dir).select("txn_id", "ts"), train_frac, val_frac).select("txn_id", "ts", "split")
+    feed = _feed(spark, data_dir)
+    rows = split(clean_transactions(feed).select("txn_id", "ts"), train_frac, val_frac, stats_from=feed)
+    return rows.select("txn_id", "ts", "split")
 
 
 def positive_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     from payscope.operators.features import positive_weight
     from payscope.operators.splits import chrono_split as split
 
-    rows = split(_txns(spark, data_dir).select("txn_id", "ts", "is_fraud"))
+    feed = _feed(spark, data_dir)
+    rows = split(clean_transactions(feed).select("txn_id", "ts", "is_fraud"), stats_from=feed)
     return positive_weight(rows.filter(F.col("split") == "train"))
 
 
@@ -145,7 +155,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     from payscope.operators.features import one_hot_slots
     from payscope.operators.splits import chrono_split as split
 
-    rows = split(_txns(spark, data_dir).select("txn_id", "ts", "device", "country"))
+    feed = _feed(spark, data_dir)
+    rows = split(clean_transactions(feed).select("txn_id", "ts", "device", "country"), stats_from=feed)
     out = one_hot_slots(rows, rows.filter(F.col("split") == "train"), ["device", "country"])
     return out.select("txn_id", "device_slot", "country_slot", "n_device_slots", "n_country_slots")
 
