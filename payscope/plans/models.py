@@ -76,6 +76,20 @@ def logistic_regression(n_weighted: float, c: float = 1.0, max_iter: int = 2000,
     )
 
 
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+
+
+def sized_for_training(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
+    """Coalesce training rows to about ``rows_per_partition`` rows per partition.
+
+    Iterative learners run one Spark job per iteration; on small inputs most
+    of each job is task overhead, while large inputs keep one partition per
+    million rows.  ``coalesce`` merges partitions without a shuffle.
+    """
+    want = max(1, -(-n_rows // rows_per_partition))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+
+
 def balanced_weight_column(df: DataFrame, label: str = "label") -> DataFrame:
     """Add ``w = n / (2 * n_class)`` from the rows' own class counts."""
     per = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
@@ -92,7 +106,7 @@ def train_logistic(spark: SparkSession, data_dir: str, c: float = 1.0, max_iter:
     scaler, zcols = scaler_transformer(cards, CARD_FEATURES)
     rows = balanced_weight_column(scaler.transform(cards))
     rows = VectorAssembler(inputCols=zcols, outputCol="features").transform(rows).select("features", "label", "w")
-    rows = rows.persist()
+    rows = sized_for_training(rows, cards.count()).persist()
     n_weighted = rows.agg(F.sum("w")).first()[0]
     model = logistic_regression(n_weighted, c, max_iter).fit(rows)
     rows.unpersist()
@@ -123,8 +137,9 @@ def fit_mlp_early_stopping(
     stops and returns the best model.
     """
     held = F.pmod(F.col("_h"), F.lit(1000)) < int(holdout * 1000)
-    fit_rows = train.filter(~held).persist()
-    check_rows = train.filter(held).persist()
+    n = train.count()
+    fit_rows = sized_for_training(train.filter(~held), n).persist()
+    check_rows = sized_for_training(train.filter(held), n).persist()
     layers = [n_features, *hidden, 2]
     best, best_ap, weights, stale, done = None, None, None, 0, 0
     while done < max_iter and stale < patience:
@@ -394,7 +409,7 @@ def train_and_select_model(spark: SparkSession, data_dir: str, seed: int = 42, o
     assemble = VectorAssembler(inputCols=zcols, outputCol="features")
     prep = PipelineModel(stages=[scaler, assemble])
     staged = balanced_weight_column(prep.transform(rows).select("features", "label", "split", "_h"))
-    staged = staged.persist()
+    staged = sized_for_training(staged, rows.count()).persist()
     train_rows = staged.filter(F.col("split") == "train")
     n_weighted = train_rows.agg(F.sum("w")).first()[0]
     lr_model = logistic_regression(n_weighted).fit(train_rows)
