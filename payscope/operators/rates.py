@@ -172,6 +172,38 @@ def late_rows_by_day(feed: DataFrame, late_after_seconds: float = 3600.0) -> Dat
     return out.orderBy("day")
 
 
+def amount_band_fraud_rate(txns: DataFrame, bands: int = 10) -> DataFrame:
+    """Fraud count and rate per amount band, bands cut at the exact quantiles of the amounts.
+
+    Edges ``e_k`` are the interpolated ``k / bands`` quantiles of the non-null
+    amounts (``e_0`` the minimum, ``e_bands`` the maximum); a transaction
+    falls in the largest band ``k`` with ``e_k <= amount``, capped at
+    ``bands - 1``.  Transactions without an amount form a band of their own
+    (NULL).  The edges are one row, broadcast to every task.
+    """
+    from payscope.operators.quantiles import exact_quantiles
+
+    probs = [k / bands for k in range(bands + 1)]
+    edges = exact_quantiles(txns, "amount", probs, [f"_e{k}" for k in range(bands + 1)]).drop("_n")
+    staged = txns.select("amount", "is_fraud").crossJoin(F.broadcast(edges))
+    band = F.lit(0)
+    for k in range(1, bands):
+        band = F.when(F.col("amount") >= F.col(f"_e{k}"), F.lit(k)).otherwise(band)
+    staged = staged.withColumn("band", F.when(F.col("amount").isNotNull(), band))
+    lo = F.lit(None).cast("double")
+    hi = F.lit(None).cast("double")
+    for k in range(bands):
+        lo = F.when(F.col("band") == k, F.col(f"_e{k}")).otherwise(lo)
+        hi = F.when(F.col("band") == k, F.col(f"_e{k + 1}")).otherwise(hi)
+    out = staged.groupBy("band").agg(
+        F.first(lo).alias("lo"), F.first(hi).alias("hi"), *_rate_aggs()
+    )
+    return out.select(
+        F.col("band").cast("int").alias("band"), "lo", "hi", "n", "fraud_cnt",
+        ratio_or("fraud_cnt", "n").alias("fraud_rate"),
+    ).orderBy("band")
+
+
 # Reference SQL (DuckDB) for the operators above, over a view named txn_events.
 CLEAN_TRANSACTIONS_SQL = """
 SELECT txn_id, any_value(ts) AS ts, min(ingest_ts) AS ingest_ts, any_value(user_id) AS user_id,
@@ -256,3 +288,16 @@ SELECT CAST(ts AS DATE) AS day, CAST(sum(copies) AS BIGINT) AS n_deliveries, cou
        count(*) FILTER (WHERE lag > 3600) AS n_late, max(lag) AS max_lag_seconds
 FROM q GROUP BY 1
 """
+
+AMOUNT_BAND_FRAUD_RATE_SQL = f"""
+WITH t AS ({CLEAN_TRANSACTIONS_SQL}),
+q AS (SELECT quantile_cont(amount, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS e FROM t),
+b AS (SELECT t.*, q.e,
+             CASE WHEN amount IS NULL THEN NULL
+                  ELSE (SELECT max(k) FROM range(0, 10) r(k) WHERE amount >= q.e[k + 1]) END AS band
+      FROM t, q)
+SELECT CAST(band AS INTEGER) AS band, CASE WHEN band IS NULL THEN NULL ELSE any_value(e[band + 1]) END AS lo,
+       CASE WHEN band IS NULL THEN NULL ELSE any_value(e[band + 2]) END AS hi,
+       count(*) AS n, CAST(sum(is_fraud) AS BIGINT) AS fraud_cnt, CAST(sum(is_fraud) AS DOUBLE) / count(*) AS fraud_rate
+FROM b GROUP BY band
+"""

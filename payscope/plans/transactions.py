@@ -54,6 +54,11 @@ def daily_fraud_rate_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.daily_fraud_rate_filled(_txns(spark, data_dir))
 
 
+def amount_band_fraud_rate(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Fraud rate per amount decile band (exact decile edges)."""
+    return rates.amount_band_fraud_rate(_txns(spark, data_dir), bands)
+
+
 def daily_country_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.daily_country_fraud_rate(_txns(spark, data_dir))
 
