@@ -1,7 +1,6 @@
 """Column expressions shared by the operators."""
 
 from payscope.functions.columns import (
-    as_double,
     day_of,
     day_of_week,
     epoch_micros,

@@ -25,10 +25,6 @@ def nan_to_null(c) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-def as_double(c) -> Column:
-    return _col(c).cast("double")
-
-
 def epoch_micros(c) -> Column:
     """Microseconds since 1970-01-01 of a timestamp without time zone, never shifted."""
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), _col(c))

@@ -48,15 +48,6 @@ def scaler_stats(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return moments.select(F.inline(F.array(*rows)))
 
 
-def apply_scaler(df: DataFrame, stats_row: dict, features: Sequence[str], suffix: str = "") -> DataFrame:
-    """Replace each feature by ``(x - mean) / scale`` using frozen statistics."""
-    out = df
-    for c in features:
-        mean, scale = stats_row[c]
-        out = out.withColumn(c + suffix, (F.col(c).cast("double") - F.lit(mean)) / F.lit(scale))
-    return out
-
-
 def category_slots(train: DataFrame, column: str) -> DataFrame:
     """Vocabulary of a category column: distinct non-null training values in code-point order.
 
@@ -97,11 +88,6 @@ def gbt_feature_table(txns: DataFrame, train_frac: float = 0.6, val_frac: float
     )
 
 
-def assemble(cols: Sequence[str | Column]) -> Column:
-    """Features as an array of doubles in the given order."""
-    return F.array(*[(F.col(c) if isinstance(c, str) else c).cast("double") for c in cols])
-
-
 # Reference SQL (DuckDB) over views named card_rows and txn_events.
 BALANCED_WEIGHTS_SQL = """
 SELECT CAST(Class AS INTEGER) AS Class, count(*) AS n,

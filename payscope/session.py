@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,16 +60,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def make_local_parent(path: str) -> None:
-    """Create the parent folder of a local output path; remote stores need none."""
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path.rstrip("/")) or ".", exist_ok=True)
-
-
 def materialize(df):
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
 

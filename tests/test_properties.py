@@ -56,3 +56,37 @@ def test_batch_plans_have_no_python(spark, data_root, name):
     job = getattr(transactions, name, None) or getattr(scores, name, None) or getattr(cards, name)
     plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+GAP = 1800 * 1_000_000
+EVENTS = st.lists(
+    st.tuples(
+        st.integers(min_value=0, max_value=1),                                   # user
+        st.sampled_from(["ios", "web", None]),                                  # device, NULL included
+        st.sampled_from([0, GAP, GAP + 1, 1, 7 * GAP, 3, GAP - 1]),             # step to the next event
+    ),
+    min_size=1,
+    max_size=30,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(events=EVENTS, per_bucket=st.sampled_from([1, 2, 4, 1_000_000]))
+def test_sessions_equal_plain_windows(spark, events, per_bucket):
+    import datetime as dt
+
+    from payscope.operators.sequences import sessionize
+
+    t0, now, rows = dt.datetime(2024, 1, 1), 0, []
+    for i, (user, device, step) in enumerate(events):
+        now += step
+        rows.append((i, user, device, t0 + dt.timedelta(microseconds=now)))
+    df = spark.createDataFrame(rows, "txn_id long, user_id long, device string, ts timestamp_ntz")
+    got = sessionize(df, rows_per_bucket=per_bucket).select("txn_id", "session_id")
+    w = Window.partitionBy("user_id", "device").orderBy("ts", "txn_id")
+    prev = F.lag("ts").over(w)
+    brk = F.when(prev.isNotNull() & (F.timestamp_diff("MICROSECOND", prev, F.col("ts")) > GAP), 1).otherwise(0)
+    plain = df.withColumn("b", brk).withColumn(
+        "session_id", F.sum("b").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long")
+    ).select("txn_id", "session_id")
+    assert same_rows(spark_rows(got), spark_rows(plain))
