@@ -71,11 +71,12 @@ def top_devices_by_fraud(txns: DataFrame) -> DataFrame:
     return out.orderBy(F.desc("fraud_cnt"), F.asc("device"))
 
 
-def approx_distinct_users_by_device(txns: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_users_by_device(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per device: exact counts and a HyperLogLog++ distinct-user estimate.
 
     Unlike the exact count this needs no shuffle of (device, user) pairs; the
-    sketch is merged map-side.
+    sketch is merged map-side.  A relative standard deviation of 1% keeps a
+    5% error bound five deviations away, at 16 KB of sketch per device.
     """
     return txns.groupBy("device").agg(
         F.count(F.lit(1)).alias("n"),
