@@ -176,7 +176,7 @@ def cumulative_amount(
     cards: DataFrame, time: str = "Time", amount: str = "Amount", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Per distinct time: running total of amounts and rows up to it, and the running sum of time."""
-    return _cumulative(cards, time, amount, rows_per_bucket).orderBy("time")
+    return _cumulative(cards, time, amount, rows_per_bucket)
 
 
 def cumulative_fraud_amount(
@@ -184,7 +184,7 @@ def cumulative_fraud_amount(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     out = _cumulative(fraud_rows(cards, label), time, amount, rows_per_bucket)
-    return out.select("time", "cum_time", "cum_amount").orderBy("time")
+    return out.select("time", "cum_time", "cum_amount")
 
 
 def cumulative_fraud_count(
@@ -192,7 +192,7 @@ def cumulative_fraud_count(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     out = _cumulative(fraud_rows(cards, label), time, amount, rows_per_bucket)
-    return out.select("time", "cum_time", F.col("n_rows").alias("cum_count")).orderBy("time")
+    return out.select("time", "cum_time", F.col("n_rows").alias("cum_count"))
 
 
 def cumulative_overlay(

@@ -162,7 +162,7 @@ def session_summary(
         F.min("ts").alias("start"),
         F.max("ts").alias("end"),
     )
-    return out.orderBy("user_id", "device", "session_id")
+    return out
 
 
 def user_fraud_summary(

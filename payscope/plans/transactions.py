@@ -166,7 +166,13 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("txn_id", "device_slot", "country_slot", "n_device_slots", "n_country_slots")
 
 
-def txn_dedup_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def txn_dedup_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    writers_per_day: int = 64,
+    rows_per_file: int = 5_000_000,
+) -> DataFrame:
     """Write the clean transaction table to ``<out_dir>/clean``, partitioned by event date.
 
     The job replaces only that sub-folder, so rerunning over the same input
@@ -178,6 +184,11 @@ def txn_dedup_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     out_dir = out_dir or run_dir(spark, "txn_dedup_ingest")
     clean = _txns(spark, data_dir).withColumn("event_date", day_of("ts"))
+    # Each day is spread over up to ``writers_per_day`` tasks by a hash of the
+    # transaction id, so a busy day is not written by one task; files hold at
+    # most ``rows_per_file`` rows.
+    salt = F.pmod(F.xxhash64("txn_id"), F.lit(writers_per_day))
     path = f"{out_dir}/clean"
-    clean.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
+    (clean.repartition("event_date", salt).write.mode("overwrite")
+     .option("maxRecordsPerFile", rows_per_file).partitionBy("event_date").parquet(path))
     return spark.read.parquet(path).select(*FEED_COLUMNS)
