@@ -63,8 +63,17 @@ def add_order_bucket(
     return df.withColumn(name, bucket)
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL; the right side's copies of keys are dropped."""
+def join_on_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", broadcast: bool = False
+) -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL; the right side's copies of keys are dropped.
+
+    ``broadcast`` ships the right side to every task; use it only when the
+    right side is small by construction (one row per class, say), which also
+    keeps a hot key on the left from landing in one task.
+    """
+    if broadcast:
+        right = F.broadcast(right)
     if not keys:
         return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
     renamed = right

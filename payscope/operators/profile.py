@@ -139,7 +139,8 @@ def amount_box_stats(cards: DataFrame, label: str = "Class", amount: str = "Amou
     q = q.withColumn("_lo_fence", F.col("q1") - 1.5 * F.col("_iqr")).withColumn(
         "_hi_fence", F.col("q3") + 1.5 * F.col("_iqr")
     )
-    staged = join_on_keys(cards.select(label, amount), q, [label])
+    # One row per class: broadcast, so the dominant class is not one task.
+    staged = join_on_keys(cards.select(label, amount), q, [label], broadcast=True)
     x = F.col(amount)
     whiskers = staged.groupBy(label).agg(
         F.count(F.lit(1)).alias("n"),

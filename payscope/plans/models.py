@@ -95,7 +95,7 @@ def balanced_weight_column(df: DataFrame, label: str = "label") -> DataFrame:
     per = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
     tot = per.agg(F.sum("_nc").alias("_n"))
     per = per.crossJoin(F.broadcast(tot)).select(label, (F.col("_n") / (2.0 * F.col("_nc"))).alias("w"))
-    return join_on_keys(df, per, [label])
+    return join_on_keys(df, per, [label], broadcast=True)
 
 
 # Logistic regression on the card table ---------------------------------------
