@@ -90,3 +90,22 @@ def test_sessions_equal_plain_windows(spark, events, per_bucket):
         "session_id", F.sum("b").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long")
     ).select("txn_id", "session_id")
     assert same_rows(spark_rows(got), spark_rows(plain))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), st.integers(min_value=-1000, max_value=100_000)), max_size=40),
+       per_bucket=st.sampled_from([1, 3, 1_000_000]))
+def test_exact_quantiles_equal_numpy_linear(spark, values, per_bucket):
+    import numpy as np
+
+    from payscope.operators.quantiles import exact_quantiles
+
+    df = spark.createDataFrame([(None if v is None else v / 100.0,) for v in values], "x double")
+    got = exact_quantiles(df, "x", [0.0, 0.25, 0.5, 0.9, 1.0], ["a", "b", "c", "d", "e"],
+                          rows_per_bucket=per_bucket).first()
+    present = np.array([v / 100.0 for v in values if v is not None])
+    if len(present) == 0:
+        assert got["c"] is None and got["_n"] == 0
+        return
+    want = np.percentile(present, [0, 25, 50, 90, 100])
+    assert [got[k] for k in "abcde"] == pytest.approx(list(want), rel=1e-12, abs=1e-9)
