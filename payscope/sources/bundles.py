@@ -92,7 +92,9 @@ def score_rows(rows: DataFrame, bundle: dict, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus ``score`` and ``pred`` (score at or above the threshold)."""
     require_columns(rows.columns, bundle["features"])
     scored = rows.select(*keep, score_column(bundle).alias("score"))
-    return scored.withColumn("pred", (F.col("score") >= F.lit(threshold_of(bundle))).cast("int"))
+    # Spark orders NaN above every number; a row without a usable score is not flagged.
+    flag = (F.col("score") >= F.lit(threshold_of(bundle))) & ~F.isnan("score")
+    return scored.withColumn("pred", F.coalesce(flag, F.lit(False)).cast("int"))
 
 
 # Reference SQL (DuckDB) over views named model_bundles and card_rows.

@@ -195,3 +195,9 @@ def test_feed_scores_match_numpy(spark, data_root):
         w = want[(r["file_id"], r["line_no"])]
         assert r["score"] == pytest.approx(w, rel=1e-9, abs=1e-12)
         assert r["pred"] == int(r["score"] >= b["threshold"])
+
+
+def test_missing_feature_value_is_not_flagged(spark, bundle_table):
+    b = bundles.load_bundle(_bundles(spark, bundle_table), "lr")
+    rows = spark.createDataFrame([(float("nan"), 1.0), (None, 1.0)], "V1 double, Amount double")
+    assert [r["pred"] for r in bundles.score_rows(rows, b, []).collect()] == [0, 0]
