@@ -52,7 +52,11 @@ def trailing_window(
 
 def fraud_rate_by_country(txns: DataFrame, days: int = 30, min_count: int = 200, **window) -> DataFrame:
     """Fraud rate and count per country over the trailing ``days``; groups of at least ``min_count``."""
-    recent = trailing_window(txns, days, **window)
+    return country_fraud_rates(trailing_window(txns, days, **window), min_count)
+
+
+def country_fraud_rates(recent: DataFrame, min_count: int = 200) -> DataFrame:
+    """Fraud rate and count per country of the given rows, keeping groups of at least ``min_count``."""
     out = (
         recent.groupBy("country")
         .agg(F.avg(F.col("is_fraud").cast("double")).alias("fraud_rate"), F.count(F.lit(1)).alias("n"))

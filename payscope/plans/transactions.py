@@ -27,14 +27,25 @@ def clean_transaction_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _txns(spark, data_dir)
 
 
-def fraud_rate_by_country(spark: SparkSession, data_dir: str, days: int = 30, min_count: int = 200) -> DataFrame:
-    feed = _feed(spark, data_dir)
-    return rates.fraud_rate_by_country(clean_transactions(feed), days, min_count, latest_from=feed)
+def _recent_feed(spark: SparkSession, data_dir: str, days: int, as_of=None) -> DataFrame:
+    """Feed rows in the trailing window, cut before de-duplication.
+
+    Copies of a transaction share ``ts``, so cutting the raw feed keeps or
+    drops all copies together; the de-duplication then shuffles only the
+    window.  A literal ``as_of`` reaches the Parquet scan as a pushed filter.
+    """
+    return rates.trailing_window(_feed(spark, data_dir), days, as_of=as_of)
 
 
-def recent_txns(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    feed = _feed(spark, data_dir)
-    recent = rates.trailing_window(clean_transactions(feed), days, latest_from=feed)
+def fraud_rate_by_country(
+    spark: SparkSession, data_dir: str, days: int = 30, min_count: int = 200, as_of=None
+) -> DataFrame:
+    recent = clean_transactions(_recent_feed(spark, data_dir, days, as_of))
+    return rates.country_fraud_rates(recent, min_count)
+
+
+def recent_txns(spark: SparkSession, data_dir: str, days: int = 30, as_of=None) -> DataFrame:
+    recent = clean_transactions(_recent_feed(spark, data_dir, days, as_of))
     return recent.select("txn_id", "ts", "user_id", "amount", "is_fraud")
 
 

@@ -109,3 +109,23 @@ def test_exact_quantiles_equal_numpy_linear(spark, values, per_bucket):
         return
     want = np.percentile(present, [0, 25, 50, 90, 100])
     assert [got[k] for k in "abcde"] == pytest.approx(list(want), rel=1e-12, abs=1e-9)
+
+
+def test_literal_as_of_reaches_the_scan(spark, data_root):
+    import datetime as dt
+
+    from payscope.plans import transactions
+
+    df = transactions.fraud_rate_by_country(spark, os.path.join(data_root, "sf0.001"), days=7, min_count=1,
+                                            as_of=dt.datetime(2024, 1, 31))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts" in plan
+
+
+def test_window_is_cut_before_deduplication(spark, data_root):
+    from payscope.plans import transactions
+
+    df = transactions.recent_txns(spark, os.path.join(data_root, "sf0.001"), days=7)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    # The trailing-window filter sits below the aggregate that removes copies.
+    assert plan.index("Aggregate [txn_id") < plan.rindex("Filter")
