@@ -169,7 +169,7 @@ def _card_split(spark: SparkSession, data_dir: str, seed: int = 42, split_dir: s
     rows = stratified_split(read_table(spark, data_dir, "card_rows"), "Class", 0.2, 0.2, seed)
     rows = rows.withColumn("_h", F.xxhash64(F.lit(seed + 1), *[F.col(c) for c in rows.columns]))
     if split_dir:
-        rows.write.mode("overwrite").parquet(split_dir)
+        publish(spark, lambda path: rows.write.parquet(path), split_dir)
         return spark.read.parquet(split_dir)
     return rows
 
@@ -211,6 +211,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def publish(spark: SparkSession, write, final: str) -> None:
+    """Write a folder under a private name, then rename it to ``final`` in one step.
+
+    Jobs that share a folder (the same model trained by two jobs at once)
+    never see a half-written one: the first rename wins, and a job that loses
+    the race removes only the private folder it wrote itself.
+    """
+    import uuid
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    private = f"{final}.part-{uuid.uuid4().hex[:12]}"
+    write(private)
+    src, dst = jvm.org.apache.hadoop.fs.Path(private), jvm.org.apache.hadoop.fs.Path(final)
+    fs = src.getFileSystem(conf)
+    if fs.exists(dst) or not fs.rename(src, dst):
+        fs.delete(src, True)
+
+
 def train_mlp(spark: SparkSession, data_dir: str, seed: int = 42, max_iter: int = 30) -> DataFrame:
     """Held-out average precision of a 64-32 network on standardized card features."""
     split_dir = training_dir(spark, data_dir, "card_split", table="card_rows", seed=seed)
@@ -281,7 +300,7 @@ def fit_or_resume(pipeline: Pipeline, rows: DataFrame, model_dir: str | None) ->
         return PipelineModel.load(model_dir)
     model = pipeline.fit(rows)
     if model_dir:
-        model.write().overwrite().save(model_dir)
+        publish(spark, lambda path: model.write().save(path), model_dir)
     return model
 
 
@@ -307,7 +326,7 @@ def _gbt_rows(spark: SparkSession, data_dir: str, folder: str, with_check: bool
         table = gbt_training_rows(clean_transactions(read_table(spark, data_dir, "txn_events")))
         if with_check:
             table = table.withColumn("_check", F.pmod(F.xxhash64("txn_id"), F.lit(10)) == 0)
-        table.write.mode("overwrite").parquet(path)
+        publish(spark, lambda p: table.write.parquet(p), path)
     return spark.read.parquet(path)
 
 
