@@ -72,7 +72,8 @@ def threshold_table(
 
 
 def with_totals(table: DataFrame, totals: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
-    return join_on_keys(table, totals, list(groups))
+    """Attach the group totals (one row per evaluation group, broadcast) to every point."""
+    return join_on_keys(table, totals, list(groups), broadcast=True)
 
 
 def pr_curve(table: DataFrame, totals: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
@@ -254,7 +255,7 @@ def pick_threshold_compat(
     pts = pts.unionByName(ends)
     pts = pts.withColumn("g", 2 * F.col("p") * F.col("r") / (F.col("p") + F.col("r") + F.lit(1e-12)))
     lowest = pts.groupBy(*groups).agg(F.min("score").alias("_lowest"))
-    pts = join_on_keys(pts, lowest, groups)
+    pts = join_on_keys(pts, lowest, groups, broadcast=True)
     first_max = F.struct(F.coalesce(F.col("g"), F.lit(float("-inf"))), -F.col("score"))
     utils = pts.filter(F.col("score") > F.col("_lowest")).groupBy(*groups).agg(
         F.max_by(F.struct("score", "p", "r", "g"), first_max).alias("_b")
@@ -268,9 +269,13 @@ def pick_threshold_compat(
     picks = utils.unionByName(drill).unionByName(prec)
     picks = picks.select(*groups, "picker", F.col("_b.score").alias("_j"), F.col("_b.p").alias("precision"),
                          F.col("_b.r").alias("recall"), F.col("_b.g").alias("_g"))
-    # The next lower distinct score below each pick: a join on the group and a max.
-    below = join_on_keys(picks, pts.select(*groups, F.col("score").alias("_s")), groups, "left")
-    below = below.filter(F.col("_s") < F.col("_j")).groupBy(*groups, "picker").agg(F.max("_s").alias("_prev"))
+    # The next lower distinct score below each pick.  The picks (three per
+    # group) are broadcast to the points, so a group's points are never
+    # gathered in one task.
+    cand = join_on_keys(
+        pts.select(*groups, F.col("score").alias("_s")), picks.select(*groups, "picker", "_j"), groups, broadcast=True
+    )
+    below = cand.filter(F.col("_s") < F.col("_j")).groupBy(*groups, "picker").agg(F.max("_s").alias("_prev"))
     out = join_on_keys(picks, below, groups + ["picker"], "left")
     fallback = F.when(F.col("picker") == "drill_f1", F.lit(0.5)).otherwise(F.lit(1.0))
     out = out.select(

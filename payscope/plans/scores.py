@@ -92,7 +92,7 @@ def evaluation_record(scored: DataFrame, table: DataFrame, totals: DataFrame) ->
     best = metrics.best_f1_threshold(table, totals).select(
         *G, F.col("threshold").alias("best_threshold"), F.col("f1").alias("f1_at_best")
     )
-    staged = join_on_keys(scored, best.select(*G, "best_threshold"), G)
+    staged = join_on_keys(scored, best.select(*G, "best_threshold"), G, broadcast=True)
     cells = metrics.confusion_counts(staged, F.col("best_threshold"))
     rec = totals.select(*G, "n", F.col("n_pos").alias("n_pos"))
     for part in (auc, ap, best, cells):
@@ -139,7 +139,7 @@ def val_threshold_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table, totals = metrics.threshold_table(val), metrics.class_totals(val)
     best = metrics.best_f1_threshold(table, totals).select("model", "threshold")
     test = scored.filter(F.col("split") == "test")
-    staged = join_on_keys(test, best, ["model"])
+    staged = join_on_keys(test, best, ["model"], broadcast=True)
     cells = metrics.confusion_counts(staged, F.col("threshold"), groups=["model"])
     out = join_on_keys(best, cells, ["model"], "left")
 
