@@ -70,17 +70,19 @@ def one_hot_slots(rows: DataFrame, train: DataFrame, columns: Sequence[str]) ->
     return out
 
 
-def gbt_feature_table(txns: DataFrame, train_frac: float = 0.6, val_frac: float = 0.2) -> DataFrame:
+def gbt_feature_table(
+    txns: DataFrame, train_frac: float = 0.6, val_frac: float = 0.2, stats_from: DataFrame | None = None
+) -> DataFrame:
     """Model rows: chronological split, prior average filled with the training median, time parts.
 
     The prior average uses only earlier rows of the same user; its fill value
     is the exact median amount of training rows, so nothing from validation or
     test leaks into the features.
     """
-    split = materialize(chrono_split(txns, train_frac, val_frac))
+    split = materialize(chrono_split(txns, train_frac, val_frac, stats_from=stats_from))
     med = median_value(split.filter(F.col("split") == "train"), "amount", "_fill")
     staged = split.crossJoin(F.broadcast(med))
-    feats = user_prior_avg(staged, fill_value=F.col("_fill"))
+    feats = user_prior_avg(staged, fill_value=F.col("_fill"), stats_from=split)
     return feats.select(
         "txn_id", "split", "amount", "user_prior_avg_amount",
         hour_of_day("ts").alias("hour"), day_of_week("ts").alias("dow"),

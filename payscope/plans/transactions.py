@@ -164,7 +164,8 @@ def positive_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbt_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from payscope.operators.features import gbt_feature_table as table
 
-    return table(_txns(spark, data_dir))
+    feed = _feed(spark, data_dir)
+    return table(clean_transactions(feed), stats_from=feed)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
