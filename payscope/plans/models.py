@@ -288,7 +288,9 @@ def gbt_pipeline(n_trees: int = 500, sampled: bool = True, seed: int = 0,
         maxBins=255 if not sampled else 32, seed=seed, checkpointInterval=10,
     )
     if validation_col:
-        gbt.setValidationIndicatorCol(validation_col).setValidationTol(0.0)
+        # Stops once a round improves the held-back loss by less than MLlib's
+        # default tolerance (1% of the current error); the best round is kept.
+        gbt.setValidationIndicatorCol(validation_col)
     return Pipeline(stages=[enc, asm, gbt])
 
 

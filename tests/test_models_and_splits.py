@@ -130,3 +130,25 @@ def test_saved_bundle_scores_identically(spark, data_root, tmp_path):
     assert joined.count() == cards.count()
     assert joined.filter(direct["score"] != loaded["score"]).count() == 0
     assert joined.filter((loaded["score"] >= 0.7).cast("int") != loaded["pred"]).count() == 0
+
+
+def test_histogram_boosting_stops_early_on_larger_data(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "sf0.1")
+    r = models.train_gbt_histogram(spark, d, n_trees=6, model_dir=str(tmp_path / "hist")).first()
+    assert 1 <= r["n_rounds"] <= 6
+    assert r["n_train"] > 10_000
+    assert r["n_train"] + r["n_val"] + r["n_test"] == clean_transactions(read_table(spark, d, "txn_events")).count()
+    for ap in (r["val_ap"], r["test_ap"]):
+        assert ap is None or 0.0 <= ap <= 1.0
+
+
+def test_chrono_run_with_precision_floor(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "sf0.01")
+    r = models.chrono_gbt_train_eval(spark, d, min_precision=0.5, n_trees=3, out_dir=str(tmp_path / "chrono")).first()
+    assert r["criterion"] == "precision>=0.5 max recall"
+    test_n = splits.chrono_split(clean_transactions(read_table(spark, d, "txn_events"))).filter(
+        F.col("split") == "test").count()
+    assert r["tn"] + r["fp"] + r["fn"] + r["tp"] == test_n
+    assert r["prec"] is None or r["prec"] >= 0.5
+    assert spark.read.parquet(str(tmp_path / "chrono" / "val_pr_curve")).count() > 0
+    assert spark.read.parquet(str(tmp_path / "chrono" / "test_report")).count() == 5
