@@ -59,6 +59,47 @@ def user_prior_avg(
     return out.withColumn("user_prior_avg_amount", avg).drop("_prior_sum", "_prior_cnt")
 
 
+def user_velocity(
+    txns: DataFrame,
+    window_seconds: float = 3600.0,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    stats_from: DataFrame | None = None,
+) -> DataFrame:
+    """Count and amount of the user's earlier transactions within ``window_seconds`` before each one.
+
+    Earlier means before in (ts, txn_id) order, and within the window means
+    ``ts > t - window``.  Computed without a range window per user: every
+    transaction adds a probe row at ``t - window``; one bucketed running total
+    over transactions and probes gives, at a transaction, how many came
+    before it and, at its probe, how many lie at or before ``t - window``.
+    The difference is the count in the window.  Adds ``n_prev_window`` and
+    ``amt_prev_window`` (exact sum of non-null amounts, 0 when none).
+    """
+    width = F.make_dt_interval(secs=F.lit(float(window_seconds)))
+    base = txns.select("txn_id", "user_id", "ts", "amount")
+    real = base.select("txn_id", "user_id", "ts", F.lit(0).alias("_kind"), money("amount").alias("_amt"))
+    probe = base.select("txn_id", "user_id", (F.col("ts") - width).alias("ts"), F.lit(1).alias("_kind"),
+                        F.lit(None).cast(MONEY).alias("_amt"))
+    both = real.unionByName(probe)
+    summed = running_totals(
+        both, ["user_id"], ["ts", "_kind", "txn_id"], epoch_micros("ts"),
+        {"_c": (F.col("_kind") == 0).cast("long"), "_s": F.coalesce(F.col("_amt"), F.lit(0).cast(MONEY))},
+        rows_per_bucket=rows_per_bucket, stats_from=stats_from,
+    )
+    at_row = summed.filter(F.col("_kind") == 0).select(
+        "txn_id", (F.col("_c") - 1).alias("_before"),
+        (F.col("_s") - F.coalesce(F.col("_amt"), F.lit(0).cast(MONEY))).alias("_before_amt"),
+    )
+    at_probe = summed.filter(F.col("_kind") == 1).select(
+        "txn_id", F.col("_c").alias("_old"), F.col("_s").alias("_old_amt")
+    )
+    counts = at_row.join(at_probe, "txn_id")
+    out = txns.join(counts, "txn_id")
+    return out.withColumn("n_prev_window", (F.col("_before") - F.col("_old")).cast("long")).withColumn(
+        "amt_prev_window", (F.col("_before_amt") - F.col("_old_amt")).cast("double")
+    ).drop("_before", "_old", "_before_amt", "_old_amt")
+
+
 def _sessions(
     txns: DataFrame,
     keys: Sequence[str],
@@ -248,3 +289,14 @@ SELECT user_id, count(*) AS n_txns, CAST(sum(is_fraud) AS BIGINT) AS fraud_cnt,
        count(DISTINCT device) AS n_devices
 FROM f GROUP BY user_id
 """
+
+USER_VELOCITY_1H_SQL = f"""
+WITH t AS ({_clean_sql()})
+SELECT a.txn_id, a.user_id, a.ts,
+       count(b.txn_id) AS n_prev_1h,
+       CAST(coalesce(sum(CAST(b.amount AS DECIMAL(38,6))), 0) AS DOUBLE) AS amt_prev_1h
+FROM t a LEFT JOIN t b
+  ON a.user_id = b.user_id AND (b.ts < a.ts OR (b.ts = a.ts AND b.txn_id < a.txn_id))
+ AND b.ts > a.ts - INTERVAL 1 HOUR
+GROUP BY a.txn_id, a.user_id, a.ts
+"""

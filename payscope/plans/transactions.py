@@ -204,3 +204,14 @@ def txn_dedup_ingest(
     (clean.repartition("event_date", salt).write.mode("overwrite")
      .option("maxRecordsPerFile", rows_per_file).partitionBy("event_date").parquet(path))
     return spark.read.parquet(path).select(*FEED_COLUMNS)
+
+
+def user_velocity_1h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction: count and amount of the same user's transactions in the hour before it."""
+    feed = _feed(spark, data_dir)
+    txns = clean_transactions(feed).select("txn_id", "user_id", "ts", "amount")
+    out = sequences.user_velocity(txns, 3600.0, stats_from=feed)
+    return out.select(
+        "txn_id", "user_id", "ts",
+        F.col("n_prev_window").alias("n_prev_1h"), F.col("amt_prev_window").alias("amt_prev_1h"),
+    )

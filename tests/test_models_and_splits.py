@@ -152,3 +152,11 @@ def test_chrono_run_with_precision_floor(spark, data_root, tmp_path):
     assert r["prec"] is None or r["prec"] >= 0.5
     assert spark.read.parquet(str(tmp_path / "chrono" / "val_pr_curve")).count() > 0
     assert spark.read.parquet(str(tmp_path / "chrono" / "test_report")).count() == 5
+
+
+def test_velocity_ignores_bucketing(spark, data_root):
+    txns = clean_transactions(read_table(spark, os.path.join(data_root, "sf0.001"), "txn_events"))
+    txns = txns.select("txn_id", "user_id", "ts", "amount")
+    a = sequences.user_velocity(txns).select("txn_id", "n_prev_window", "amt_prev_window")
+    b = sequences.user_velocity(txns.repartition(5), rows_per_bucket=2).select("txn_id", "n_prev_window", "amt_prev_window")
+    assert same_rows(spark_rows(a), spark_rows(b))
