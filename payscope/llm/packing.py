@@ -67,9 +67,9 @@ class WordTokenizer:
             ids = np.array(self.model.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
             packed, cuts = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             self.words.update(zip((t.encode() for t in plain), (packed[a:b] for a, b in zip([0, *cuts[:-1]], cuts, strict=True)), strict=True))
-        for word, text, known in zip(fresh, texts, lettered, strict=True):
-            if not known:
-                self.words[word] = self._ids(text)
+        others = [t for t, k in zip(texts, lettered, strict=True) if not k]
+        for text, got in zip(others, self.model.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.words[text.encode()] = np.array(got.ids, "<u4").tobytes()
         for word, stem in bare.items():
             if word != stem:  # a mark after a letter is a token of its own; after anything else it may join it
                 joined = stem[-1:].isalpha() or stem.decode()[-1].isalpha()
