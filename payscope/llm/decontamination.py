@@ -42,7 +42,7 @@ def _with_later(items: Column, steps: list[int], join: Callable[[Column, Column]
     """Combine each element of an array with the one ``step`` places later, for each step in turn.
 
     Steps 1, 2, 4 combine runs of eight elements.  Near the end of the array the
-    later element is null and the runs are shorter.
+    later element is null and the runs are shorter; callers cut these off.
     """
 
     def shifted(step: int) -> Callable[[Column], Column]:
@@ -54,13 +54,10 @@ def _with_later(items: Column, steps: list[int], join: Callable[[Column, Column]
 
 
 def fingerprints(items: Column) -> Column:
-    """The smallest hash of every ``PICK`` successive ``GRAM``-word hashes.
-
-    The shorter runs at the end of a text only add marks, which the comparison
-    of words rules out again.
-    """
+    """The smallest hash of every ``PICK`` successive ``GRAM``-word hashes; none for a text shorter than a window."""
     hashes = _with_later(F.transform(items, lambda w: F.xxhash64(w)), [1, 2], F.xxhash64)
-    return F.array_distinct(_with_later(hashes, [1, 2, 3], F.least))
+    smallest = _with_later(hashes, [1, 2, 3], F.least)
+    return F.array_distinct(F.slice(smallest, F.lit(1), F.greatest(F.size(items) - (WINDOW - 1), F.lit(0))))
 
 
 def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -80,20 +77,21 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     own = F.when(F.size("item") < WINDOW, F.array(F.xxhash64("item"))).otherwise(fingerprints(F.col("item")))
     known = items.select("item_id", F.explode(own).alias("mark"))
     pairs = marked.join(known, "mark").select("doc_id", "item_id").distinct()
-    both = pairs.join(items, "item_id").join(docs.select("doc_id", "text"), "doc_id").withColumn("words", words(F.col("text")))
-    span, n = F.col("span"), F.size("words")
-    # The first word is compared before the whole window, which is dearer.
-    starts = F.filter(
-        F.sequence(F.lit(1), n - span + 1),
-        lambda i: F.array_contains(F.col("firsts"), F.get("words", i - 1)) & F.array_contains(F.col("windows"), F.slice("words", i, span)),
-    )
+    span = F.least(F.size("item"), F.lit(WINDOW))
+    windows = items.select(
+        "item_id", span.alias("span"), F.transform(F.sequence(F.lit(1), F.size("item") - span + 1), lambda i: F.slice("item", i, span)).alias("windows")
+    ).withColumn("firsts", F.array_distinct(F.transform("windows", lambda w: F.get(w, F.lit(0)))))
+
+    def starts(text: Column) -> Column:
+        """Places where a window of the item begins; the first word is compared before the whole window, which is dearer."""
+        found = lambda i: F.array_contains("firsts", F.get(text, i - 1)) & F.array_contains("windows", F.slice(text, i, F.col("span")))
+        return F.when(F.size(text) >= F.col("span"), F.filter(F.sequence(F.lit(1), F.size(text) - F.col("span") + 1), found))
+
+    both = pairs.join(windows, "item_id").join(docs.select("doc_id", "text"), "doc_id")
     hits = (
-        both.withColumn("span", F.least(F.size("item"), F.lit(WINDOW)))
-        .withColumn("windows", F.transform(F.sequence(F.lit(1), F.size("item") - span + 1), lambda i: F.slice("item", i, span)))
-        .withColumn("firsts", F.transform("windows", lambda w: F.get(w, F.lit(0))))
-        .select("doc_id", "item_id", "span", F.when(n >= span, starts).alias("starts"))
+        both.select("doc_id", "item_id", "span", F.explode(F.transform(F.array(words(F.col("text"))), starts)).alias("starts"))
         .filter(F.size("starts") > 0)
-        .select("doc_id", "item_id", F.flatten(F.transform("starts", lambda i: F.sequence(i, i + span - 1))).alias("hit"))
+        .select("doc_id", "item_id", F.flatten(F.transform("starts", lambda i: F.sequence(i, i + F.col("span") - 1))).alias("hit"))
     )
     return hits.groupBy("doc_id").agg(
         F.array_distinct(F.flatten(F.collect_list(F.array_distinct("hit")))).alias("hit"), F.sort_array(F.collect_set("item_id")).alias("items")

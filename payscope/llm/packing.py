@@ -286,3 +286,8 @@ def default_tokenizer() -> str:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, one row per piece."""
     return pack(read_table(spark, data_dir, "documents"), default_tokenizer())
+
+
+def pack_corpus(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The given documents as packed sequences, with the token ids of each piece."""
+    return pack(docs, default_tokenizer(), with_ids=True)

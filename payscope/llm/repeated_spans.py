@@ -195,8 +195,8 @@ def first_documents(rows: np.ndarray, anchor: np.ndarray, spans: np.ndarray, doc
     return smallest, at
 
 
-def _stored(docs: DataFrame) -> DataFrame:
-    """Documents in compressed blocks: ``block``, their ids, where each text ends, and the bytes."""
+def _stored(docs: DataFrame, others: list[str]) -> DataFrame:
+    """Documents in compressed blocks: ``block``, their ids, where each text ends, the bytes, and the ``others`` of their columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -204,12 +204,15 @@ def _stored(docs: DataFrame) -> DataFrame:
         for batch in slices(batches):
             data, offsets = text_bytes(batch["text"])
             ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch["doc_id"])
+            rest = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch["rest"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), ids, pa.array([offsets.astype("<i8").tobytes()]), pa.array([squeeze.compress(data.tobytes())])], ["block", "ids", "offsets", "data"]
+                [pa.array([block]), ids, pa.array([offsets.astype("<i8").tobytes()]), pa.array([squeeze.compress(data.tobytes())]), rest], ["block", "ids", "offsets", "data", "rest"]
             )
             block += 1
 
-    return materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "block long, ids array<long>, offsets binary, data binary"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.struct(*others).alias("rest"))
+    kind = rows.schema["rest"].dataType.simpleString()
+    return materialize(rows.mapInArrow(run, f"block long, ids array<long>, offsets binary, data binary, rest array<{kind}>"))
 
 
 def _opened(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -305,43 +308,71 @@ def repeated_runs(blocks: DataFrame, buckets: int) -> DataFrame:
 _PLACES = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), *((n, pa.binary()) for n in ("anchor", "first", "last", "doc", "text"))])
 
 
-def without_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
-    """Remove from every document the strings that a document with a smaller id holds.
+def _with_runs(blocks: DataFrame) -> DataFrame:
+    """Stored blocks with the ``runs`` to remove from each."""
+    width = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stored = blocks.agg(F.sum(F.length("data"))).first()[0] or 0
+    runs = repeated_runs(blocks.drop("rest"), max(width, stored * 3 // BUCKET_BYTES))
+    by_block = runs.groupBy("block").agg(F.collect_list(F.struct("starts", "ends")).alias("runs"))
+    return blocks.join(by_block, "block", "left")
+
+
+def _texts(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes of each document of a block, and which of them go."""
+    data, offsets, _ = _opened(row)
+    change = np.zeros(len(data) + 1, np.int32)
+    for run in row["runs"] or []:
+        np.add.at(change, np.frombuffer(run["starts"], "<i4"), 1)
+        np.add.at(change, np.frombuffer(run["ends"], "<i4"), -1)
+    gone = np.cumsum(change[:-1]) > 0
+    for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+        yield data[a:b], gone[a:b]
+
+
+def count_repeats(docs: DataFrame) -> DataFrame:
+    """What goes from every document because a document with a smaller id holds it.
 
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
-    kept_sha256, and with ``with_text`` the remaining text as well, where bytes
-    of characters that were cut in two are left out.  A null text is empty.
-    Rows with a null id come last in the order of documents; rows that share an
-    id never remove each other's strings.
+    kept_sha256.  A null text is empty.  Rows with a null id come last in the
+    order of documents; rows that share an id never remove each other's strings.
     """
-    blocks = _stored(docs)
-    width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stored = blocks.agg(F.sum(F.length("data"))).first()[0] or 0
-    runs = repeated_runs(blocks, max(width, stored * 3 // BUCKET_BYTES))
-    by_block = runs.groupBy("block").agg(F.collect_list(F.struct("starts", "ends")).alias("runs"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                data, offsets, _ = _opened(row)
-                change = np.zeros(len(data) + 1, np.int32)
-                for run in row["runs"] or []:
-                    np.add.at(change, np.frombuffer(run["starts"], "<i4"), 1)
-                    np.add.at(change, np.frombuffer(run["ends"], "<i4"), -1)
-                gone = np.cumsum(change[:-1]) > 0
-                out = []
-                for doc, a, b in zip(row["ids"], offsets[:-1], offsets[1:], strict=True):
-                    lost = gone[a:b]
-                    kept = data[a:b][~lost].tobytes()
-                    edges = int(lost[:1].sum() + (lost[1:] & ~lost[:-1]).sum())
-                    out.append({"doc_id": doc, "n_bytes": int(b - a), "n_removed": int(lost.sum()), "n_spans": edges, "kept_sha256": hashlib.sha256(kept).hexdigest()} | ({"text": kept.decode(errors="ignore")} if with_text else {}))
+                out = [
+                    {"doc_id": doc, "n_bytes": len(text), "n_removed": int(gone.sum()), "n_spans": int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), "kept_sha256": hashlib.sha256(text[~gone].tobytes()).hexdigest()}
+                    for doc, (text, gone) in zip(row["ids"], _texts(row), strict=True)
+                ]
                 yield pa.RecordBatch.from_pylist(out, names)
 
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", text string" * with_text
-    names = pa.schema([(f.split()[0], pa.string() if f.endswith("string") else pa.int64()) for f in schema.split(", ")])
-    return blocks.join(by_block, "block", "left").mapInArrow(cut, schema)
+    names = pa.schema([*((n, pa.int64()) for n in ("doc_id", "n_bytes", "n_removed", "n_spans")), ("kept_sha256", pa.string())])
+    return _with_runs(_stored(docs, ["doc_id"])).mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents with their columns, without the strings that earlier documents hold.
+
+    ``n_chars``, if there is one, is counted anew.  What is left of a character
+    that was cut in two goes as well.  A null text becomes empty.
+    """
+    others = [c for c in docs.columns if c != "text"]
+
+    names = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, row in enumerate(batch.select(["ids", "offsets", "data", "runs"]).to_pylist()):
+                texts = pa.array([text[~gone].tobytes().decode(errors="ignore") for text, gone in _texts(row)], pa.string())
+                rest = batch["rest"].slice(k, 1).flatten()
+                yield pa.RecordBatch.from_arrays([texts if c == "text" else rest.field(others.index(c)) for c in names], names)
+
+    cut = _with_runs(_stored(docs, others)).mapInArrow(run, docs.schema)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut
 
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once strings of earlier documents are removed."""
-    return without_repeats(read_table(spark, data_dir, "documents"))
+    return count_repeats(read_table(spark, data_dir, "documents"))
