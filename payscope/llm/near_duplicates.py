@@ -8,8 +8,8 @@ documents agree on a sketch only if they share the shingles and their order.
 Exact copies are reduced to one document first.  Documents that share a sketch
 are then compared with the most central member of that bucket, the one whose
 sketches the most documents share, instead of with each other: a bucket of any
-size costs one comparison per member.  Rounds follow for members whom that did
-not join, until a round finds no new link.  A link needs a similarity of at
+size costs one comparison per member.  Members unlike the centre form the
+bucket of the next round, until a round finds no new link.  A link needs a similarity of at
 least 0.8: shingles matched by an alignment within a diagonal band, over all
 shingles of the two texts.
 """
@@ -135,7 +135,7 @@ def signatures(docs: DataFrame) -> DataFrame:
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = materialize(docs.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["doc_id"]))
+    texts = materialize(docs.select("doc_id", "text").join(ids, "doc_id"))
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
@@ -157,13 +157,16 @@ def components(links: DataFrame) -> DataFrame:
     the label of that label, so the number of rounds grows with the logarithm
     of a component's width.
     """
-    both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = materialize(both.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("doc_id"), F.least("a", "low").alias("group_id")))
+    ends = links.select("a", "b").union(links.select("b", "a"))
+    # Every document is its own neighbour too, so that its label takes part.
+    both = materialize(ends.union(ends.select("a", F.col("a").alias("b"))).distinct())
+    labels = both.groupBy("a").agg(F.min("b").alias("group_id")).withColumnRenamed("a", "doc_id")
     while True:
-        near = both.join(labels, F.col("b") == F.col("doc_id")).groupBy("a").agg(F.min("group_id").alias("low"))
-        least = labels.join(near, F.col("doc_id") == F.col("a")).select("doc_id", F.col("group_id").alias("old"), F.least("group_id", "low").alias("low"))
+        near = both.join(labels, F.col("b") == F.col("doc_id")).groupBy("a").agg(
+            F.min("group_id").alias("low"), F.max(F.when(F.col("a") == F.col("b"), F.col("group_id"))).alias("old")
+        )
         of = labels.select(F.col("doc_id").alias("low"), F.col("group_id").alias("next"))
-        new = materialize(least.join(of, "low").select("doc_id", "old", F.least("low", "next").alias("group_id")))
+        new = materialize(near.join(of, "low").select(F.col("a").alias("doc_id"), "old", F.least("low", "next").alias("group_id")))
         labels = new.select("doc_id", "group_id")
         if new.filter("old <> group_id").isEmpty():
             return labels
@@ -181,25 +184,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = keyed.join(shared, "key")
     weight = buckets.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    buckets = materialize(buckets.select("key", "doc_id").join(weight, "doc_id"))
-    central = F.max(F.struct("weight", (-F.col("doc_id")).alias("low"))).alias("hub")
-
-    hubs = buckets.groupBy("key").agg(central)
-    pairs = buckets.join(hubs, "key").select(F.col("doc_id").alias("a"), (-F.col("hub.low")).alias("b")).filter("a <> b").distinct()
-    tested = materialize(pairs)
-    links = materialize(verified(tested, docs))
+    open_ = materialize(buckets.select("key", "doc_id").join(weight, "doc_id"))
+    links = None
     while True:
-        groups = components(links)
-        placed = buckets.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
-        main = placed.groupBy("key").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("low"), "group_id")).alias("main"))
-        rest = placed.join(main, "key").filter(F.col("group_id") != F.col("main.group_id")).select("key", "doc_id", "weight", "group_id")
-        hubs = rest.groupBy("key").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("low"), "group_id")).alias("hub"))
-        pairs = placed.join(hubs, "key").filter(F.col("group_id") != F.col("hub.group_id")).select(F.col("doc_id").alias("a"), (-F.col("hub.low")).alias("b")).distinct()
-        fresh = materialize(pairs.join(tested, ["a", "b"], "left_anti").join(tested.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
-        new = materialize(verified(fresh, docs))
+        hubs = open_.groupBy("key").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("low"))).alias("hub"))
+        paired = open_.join(hubs, "key").select("key", "weight", F.col("doc_id").alias("a"), (-F.col("hub.low")).alias("b")).filter("a <> b")
+        new = materialize(verified(paired.select("a", "b").distinct(), docs))
+        links = new if links is None else links.union(new)
         if new.isEmpty():
             break
-        tested, links = tested.union(fresh), links.union(new)
+        # Who is not like the bucket's centre may still be like one of the others.
+        open_ = materialize(paired.join(new, ["a", "b"], "left_anti").select("key", F.col("a").alias("doc_id"), "weight"))
+    groups = components(links)
     first = texts.select("same", F.col("doc_id").alias("first"))
     members = found.select("doc_id", "same").join(first, "same").join(groups.withColumnRenamed("doc_id", "first"), "first", "left")
     grouped = members.select("doc_id", F.coalesce("group_id", "first").alias("group_id")).distinct()
