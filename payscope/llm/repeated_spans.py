@@ -41,8 +41,8 @@ ANCHOR = 24
 _CHOICES = SPAN - ANCHOR + 1
 _WIDE = SPAN + _CHOICES - 1  # the longest surroundings of an anchor
 _PLACE = np.uint64((1 << 28) - 1)
-BUCKET_BYTES = 16 << 20
-_SORTED_AT_ONCE = 40_000
+BUCKET_BYTES = 6 << 20
+_SORTED_AT_ONCE = 8_000
 
 _RUNS = "block long, starts binary, ends binary"
 
