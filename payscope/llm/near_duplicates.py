@@ -132,10 +132,8 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull()).mapInArrow(run, f"doc_id {kind}, same binary, keys array<long>")
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = materialize(docs.select("doc_id", "text").join(ids, "doc_id"))
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
@@ -185,11 +183,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     buckets = keyed.join(shared, "key")
     weight = buckets.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     open_ = materialize(buckets.select("key", "doc_id").join(weight, "doc_id"))
+    # The texts of documents that share a sketch are set aside once, for all rounds.
+    compared = materialize(docs.select("doc_id", "text").join(open_.select("doc_id").distinct(), "doc_id"))
     links = None
     while True:
         hubs = open_.groupBy("key").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("low"))).alias("hub"))
         paired = open_.join(hubs, "key").select("key", "weight", F.col("doc_id").alias("a"), (-F.col("hub.low")).alias("b")).filter("a <> b")
-        new = materialize(verified(paired.select("a", "b").distinct(), docs))
+        new = materialize(verified(paired.select("a", "b").distinct(), compared))
         links = new if links is None else links.union(new)
         if new.isEmpty():
             break
