@@ -209,7 +209,7 @@ def pick_threshold_precision(
     """
     groups = list(groups)
     t = with_totals(table, totals, groups).filter(F.col("n_pos") > 0)
-    t = t.filter(F.col("tp") >= F.lit(float(min_precision)) * (F.col("tp") + F.col("fp")))
+    t = t.filter(F.col("tp") / (F.col("tp") + F.col("fp")) >= F.lit(float(min_precision)))
     order = F.struct(F.col("tp"), -F.col("score"))
     best = t.groupBy(*groups).agg(F.max_by(F.struct("score", "tp", "fp"), order).alias("_b"))
     out = join_on_keys(totals.select(*groups, "n_pos"), best, groups, "left")

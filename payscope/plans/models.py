@@ -123,8 +123,8 @@ def fit_mlp_early_stopping(
     n_features: int,
     hidden=(64, 32),
     max_iter: int = 30,
-    round_iter: int = 5,
-    patience: int = 5,
+    round_iter: int = 3,
+    patience: int = 3,
     seed: int = 42,
     holdout: float = 0.1,
 ):
@@ -429,9 +429,9 @@ def train_and_select_model(spark: SparkSession, data_dir: str, seed: int = 42, o
     scaler, zcols = scaler_transformer(train, names)
     assemble = VectorAssembler(inputCols=zcols, outputCol="features")
     prep = PipelineModel(stages=[scaler, assemble])
-    staged = balanced_weight_column(prep.transform(rows).select("features", "label", "split", "_h"))
+    staged = prep.transform(rows).select("features", "label", "split", "_h")
     staged = sized_for_training(staged, rows.count()).persist()
-    train_rows = staged.filter(F.col("split") == "train")
+    train_rows = balanced_weight_column(staged.filter(F.col("split") == "train"))
     n_weighted = train_rows.agg(F.sum("w")).first()[0]
     lr_model = logistic_regression(n_weighted).fit(train_rows)
     mlp_model = fit_mlp_early_stopping(train_rows.drop("w"), len(zcols), max_iter=mlp_max_iter, seed=seed)

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.operators import profile, rates
-from payscope.session import materialize, run_dir
+from payscope.session import materialize, run_dir, shared_dir
 from payscope.sources.tables import CARD_COLUMNS, clean_transactions, read_table
 
 # The SQL forms of the drills, run by Spark SQL over a view named ``transactions``
 # (the clean transaction table).
 SQL_FRAUD_RATE_BY_COUNTRY = """
-WITH mx AS (SELECT max(ts) AS max_ts FROM transactions)
-SELECT country, avg(CAST(is_fraud AS DOUBLE)) AS fraud_rate, count(*) AS n
-FROM transactions, mx
-WHERE ts >= max_ts - INTERVAL {days} DAYS
-GROUP BY country HAVING count(*) >= {min_count}
+SELECT country, sum(is_fraud) / count(is_fraud) AS fraud_rate, count(*) AS n
+FROM transactions
+WHERE ts >= (SELECT max(ts) FROM transactions) - INTERVAL {days} DAYS
+GROUP BY country
+HAVING n >= {min_count}
 ORDER BY fraud_rate DESC, country
 """
 
@@ -30,11 +30,14 @@ SELECT to_date(ts) AS day, avg(CAST(is_fraud AS DOUBLE)) AS daily_fraud_rate
 FROM transactions GROUP BY to_date(ts) ORDER BY day LIMIT {limit}
 """
 
+# The first rows in user order hold all earlier rows of their users, so they are enough.
 SQL_USER_PRIOR_AVG = """
-SELECT user_id, ts, amount,
-       avg(amount) OVER (PARTITION BY user_id ORDER BY ts, txn_id
-                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS user_prior_avg_amount
-FROM transactions ORDER BY user_id, ts, txn_id LIMIT {limit}
+SELECT here.txn_id, here.user_id, here.ts, here.amount, avg(earlier.amount) AS user_prior_avg_amount
+FROM (SELECT * FROM transactions ORDER BY user_id, ts, txn_id LIMIT {limit}) AS here
+LEFT JOIN (SELECT * FROM transactions ORDER BY user_id, ts, txn_id LIMIT {limit}) AS earlier
+  ON earlier.user_id = here.user_id AND (earlier.ts, earlier.txn_id) < (here.ts, here.txn_id)
+GROUP BY here.txn_id, here.user_id, here.ts, here.amount
+ORDER BY here.user_id, here.ts, here.txn_id
 """
 
 
@@ -69,7 +72,7 @@ def drills_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Returns ``(result, n_rows)`` per written folder.
     """
-    out_dir = out_dir or run_dir(spark, "drills_report")
+    out_dir = out_dir or f"{shared_dir(spark)}/drills_report"
     txns = materialize(clean_transactions(read_table(spark, data_dir, "txn_events")))
     results = drills_results(txns)
     counts = [(name, write_csv(df, f"{out_dir}/{name}")) for name, df in results.items()]

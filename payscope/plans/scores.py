@@ -158,7 +158,8 @@ def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model with the highest validation average precision; ties to ``logreg``, then by name."""
     val = _scored(spark, data_dir).filter(F.col("split") == "val")
     ap = metrics.average_precision(metrics.threshold_table(val), metrics.class_totals(val))
+    # Sums of doubles vary in their last digits, which must not decide a tie.
     ranked = ap.orderBy(
-        F.col("ap").isNull().asc(), F.col("ap").desc(), (F.col("model") == "logreg").desc(), F.col("model").asc()
+        F.col("ap").isNull().asc(), F.round("ap", 12).desc(), (F.col("model") == "logreg").desc(), F.col("model").asc()
     )
     return ranked.limit(1).select("model", F.col("ap").alias("val_ap"))

@@ -56,9 +56,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     staged = clean.join(headers, "file_id", "left")
     names = F.transform(F.split(F.col("_header"), ",", -1), lambda x: F.trim(x))
     staged = staged.withColumn("names", names)
-    missing_required = F.size(
+    # A file whose first line is missing names no columns at all.
+    missing_required = F.col("names").isNull() | (F.size(
         F.filter(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.array_contains(F.col("names"), c))
-    ) > 0
+    ) > 0)
     fields = F.transform(F.split(F.col("_text"), ",", -1), _field)
     staged = staged.withColumn("_fields", fields)
     all_numbers = F.forall(F.col("_fields"), _is_finite_number)
