@@ -8,10 +8,12 @@ documents agree on a sketch only if they share the shingles and their order.
 Exact copies are reduced to one document first.  Documents that share a sketch
 are then compared with the most central member of that bucket, the one whose
 sketches the most documents share, instead of with each other: a bucket of any
-size costs one comparison per member.  Members unlike the centre form the
-bucket of the next round, until a round finds no new link.  A link needs a similarity of at
-least 0.8: shingles matched by an alignment within a diagonal band, over all
-shingles of the two texts.
+size costs one comparison per member.  Members unlike the centre meet again in
+narrower buckets, of documents that agree on two sketches, until a round links
+no further document: texts that share no more than a passage part there, while of two
+similar texts fewer than one pair in a thousand agrees on a single sketch.  A
+link needs a similarity of at least 0.8: shingles matched by an alignment within
+a diagonal band, over all shingles of the two texts.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.llm.text import grams, mix, slices, text_bytes, words
-from payscope.session import materialize
+from payscope.session import materialize, run_dir
 from payscope.sources.tables import read_table
 
 SHINGLE = 5
@@ -132,8 +134,8 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull()).mapInArrow(run, f"doc_id {kind}, same binary, keys array<long>")
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose texts are similar enough."""
+def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The given pairs (``a``, ``b`` and any other columns) with ``good``: whether their texts are similar enough."""
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
@@ -143,9 +145,29 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             for part in slices([batch], "text_b"):
                 (x, at), (y, to) = (shingles(*text_bytes(part[c])) for c in ("text_a", "text_b"))
                 good = [alignment(x[at[k] : at[k + 1]], y[to[k] : to[k + 1]]) >= SIMILARITY for k in range(part.num_rows)]
-                yield part.select(["a", "b"]).filter(pa.array(good))
+                yield part.select(names).append_column("good", pa.array(good, pa.bool_()))
 
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, pairs.select("a", "b").schema)
+    names = pairs.columns
+    return both.select(*names, "text_a", "text_b").mapInArrow(run, pairs.withColumn("good", F.lit(True)).schema)
+
+
+def with_centres(open_: DataFrame) -> DataFrame:
+    """Each document ``a`` with the centres ``b`` of its buckets, and the ``keys`` of the buckets that each is the centre of.
+
+    ``open_`` holds documents with their ``weight``, their ``sketches`` and the ``keys`` of their buckets.
+    """
+    members = open_.select("a", "weight", "sketches", F.explode("keys").alias("key"))
+    centres = members.groupBy("key").agg(F.max(F.struct("weight", (-F.col("a")).alias("low"))).alias("top"), F.count("*").alias("n")).filter("n > 1")
+    own = members.join(centres.select("key", (-F.col("top.low")).alias("b")), "key")
+    # Gathered by document, so that the texts can be joined without another shuffle of the pairs.
+    found = own.groupBy("a").agg(F.first("weight").alias("weight"), F.first("sketches").alias("sketches"), F.collect_set(F.struct("b", "key")).alias("found"))
+    each = found.select("*", F.explode(F.array_distinct("found.b")).alias("b")).filter("a <> b")
+    return each.select("a", "b", "weight", "sketches", F.expr("transform(filter(found, f -> f.b = b), f -> f.key)").alias("keys"))
+
+
+#: Keys of the buckets of documents that agree on two sketches, one of them from a bucket that is still open.
+_TWO_SKETCHES = """array_distinct(flatten(transform(keys, k ->
+    transform(filter(sketches, s -> s <> k), s -> xxhash64(least(k, s), greatest(k, s))))))"""
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -178,23 +200,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     found = materialize(signatures(docs))
     texts = found.groupBy("same").agg(F.min(F.struct("doc_id", "keys")).alias("first")).select("same", "first.*")
-    keyed = texts.select("doc_id", F.explode("keys").alias("key"))
+    keyed = texts.select(F.col("doc_id").alias("a"), F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    buckets = keyed.join(shared, "key")
-    weight = buckets.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    open_ = materialize(buckets.select("key", "doc_id").join(weight, "doc_id"))
+    open_ = materialize(keyed.join(shared, "key").groupBy("a").agg(F.sum("n").alias("weight"), F.collect_list("key").alias("sketches")))
     # The texts of documents that share a sketch are set aside once, for all rounds.
-    compared = materialize(docs.select("doc_id", "text").join(open_.select("doc_id").distinct(), "doc_id"))
-    links = None
+    aside = materialize(docs.select("doc_id", "text").join(open_.select(F.col("a").alias("doc_id")), "doc_id", "left_semi"))
+    open_ = open_.withColumn("keys", F.col("sketches"))
+    spark, folder, rounds = docs.sparkSession, run_dir(docs.sparkSession, "near-duplicates"), 0
     while True:
-        hubs = open_.groupBy("key").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("low"))).alias("hub"))
-        paired = open_.join(hubs, "key").select("key", "weight", F.col("doc_id").alias("a"), (-F.col("hub.low")).alias("b")).filter("a <> b")
-        new = materialize(verified(paired.select("a", "b").distinct(), compared))
-        links = new if links is None else links.union(new)
-        if new.isEmpty():
-            break
+        # A written table, as its many small files are read again by few tasks.
+        compared(with_centres(open_), aside).write.parquet(f"{folder}/round={rounds}")
+        tried = spark.read.parquet(f"{folder}/round={rounds}")
+        linked = spark.read.parquet(folder).filter("good").select("round", F.explode(F.array("a", "b")).alias("id"))
+        if linked.groupBy("id").agg(F.min("round").alias("since")).filter(F.col("since") == rounds).isEmpty():
+            break  # all links found now are between documents that were linked before
         # Who is not like the bucket's centre may still be like one of the others.
-        open_ = materialize(paired.join(new, ["a", "b"], "left_anti").select("key", F.col("a").alias("doc_id"), "weight"))
+        open_ = tried.filter("not good").select("a", "weight", "sketches", "keys" if rounds else F.expr(_TWO_SKETCHES).alias("keys"))
+        rounds += 1
+    links = spark.read.parquet(folder).filter("good").select("a", "b")
     groups = components(links)
     first = texts.select("same", F.col("doc_id").alias("first"))
     members = found.select("doc_id", "same").join(first, "same").join(groups.withColumnRenamed("doc_id", "first"), "first", "left")
