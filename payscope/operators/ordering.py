@@ -5,17 +5,16 @@ key to one task, and ``Window.orderBy(ts)`` sends the whole table to one task.
 When one key holds a third of all rows that task becomes the job.  This module
 computes the same running totals in three balanced steps:
 
-1. Cut the leading order key into equal-width *buckets* whose width is derived
-   from the data so that even a key holding every row gets about
-   ``rows_per_bucket`` rows per bucket.  Equal order keys share a bucket, so
-   bucket order agrees with row order.
+1. Cut the leading order key into *buckets* between its quantiles, so that even
+   a key holding every row gets about ``rows_per_bucket`` rows per bucket.
+   Equal order keys share a bucket, so bucket order agrees with row order.
 2. Total every (key, bucket) with a partial-then-final hash aggregate and take
    exclusive running sums over that small table: one row per bucket.
 3. Join those offsets back on (key, bucket) and finish with a window over
    (key, bucket), so the hot key's rows spread over many tasks.
 
-The bucket statistics (minimum, maximum and count of the leading key) are
-one small aggregate read on the driver and frozen into the plan as literals.
+The bucket statistics (count and quantiles of the leading key) are one small
+aggregate read on the driver and frozen into the plan as literals.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
+SLICES = 64
 
 
 def add_order_bucket(
@@ -39,8 +39,10 @@ def add_order_bucket(
 ) -> DataFrame:
     """Add a long column ``name``, non-decreasing in ``key`` (non-increasing if ``descending``).
 
-    ``key`` must be numeric.  The width is ``(max - min) * rows_per_bucket / n``,
-    so a table of ``n`` rows has at most ``n / rows_per_bucket + 1`` buckets.
+    ``key`` must be numeric.  Approximate quantiles cut its range into at most
+    ``SLICES`` slices of about equally many rows, and each slice is cut into
+    equal widths, so neither a few outliers nor values that crowd together
+    leave most rows in one bucket.  Rows with equal keys always share one.
     NULL keys get bucket -1 (they sort first, as Spark sorts NULL first).
 
     ``stats_from`` is a cheaper table with the same range of ``key`` (for
@@ -49,16 +51,26 @@ def add_order_bucket(
     """
     k = F.col(key) if isinstance(key, str) else key
     kd = k.cast("double")
-    # Three numbers reach the driver and return as literals, so the input is
+    # A few numbers reach the driver and return as literals, so the input is
     # not referenced a second time by the plan.
     source = stats_from if stats_from is not None else df
-    lo, hi, n = source.agg(F.min(kd), F.max(kd), F.count(F.lit(1))).first()
-    if lo is None or n == 0 or hi == lo:
+    shares = [i / SLICES for i in range(SLICES + 1)]
+    n, points = source.agg(F.count(F.lit(1)), F.percentile_approx(F.when(~F.isnan(kd), kd), shares, 10_000)).first()
+    wanted = -(-n // rows_per_bucket)
+    slices = min(SLICES, wanted)
+    edges = sorted({points[i * SLICES // slices] for i in range(slices + 1)}) if points and slices > 1 else []
+    if len(edges) < 2:
         pos = F.lit(0)
     else:
-        width = (hi - lo) * float(rows_per_bucket) / n
-        pos = F.floor(((F.lit(hi) - kd) if descending else (kd - F.lit(lo))) / F.lit(width))
-        pos = F.greatest(F.lit(0), pos)
+        cuts = -(-wanted // slices)
+        bounds = F.array(*[F.lit(e) for e in edges])
+        at = F.size(F.filter(F.array(*[F.lit(e) for e in edges[1:-1]]).cast("array<double>"), lambda e: e <= kd))
+        low, high = F.element_at(bounds, at + 1), F.element_at(bounds, at + 2)
+        inside = F.least(F.greatest(F.floor((kd - low) / (high - low) * cuts), F.lit(0)), F.lit(cuts - 1))
+        last = (len(edges) - 1) * cuts - 1
+        pos = F.when(F.isnan(kd), F.lit(last)).otherwise(at * cuts + inside)
+        if descending:
+            pos = F.lit(last) - pos
     bucket = F.when(k.isNull(), F.lit(-1)).otherwise(pos).cast("long")
     return df.withColumn(name, bucket)
 

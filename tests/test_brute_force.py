@@ -7,7 +7,9 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from payscope.operators.ordering import add_order_bucket
 from payscope.plans import cards, scores, transactions
 from payscope.sources.tables import read_table
 
@@ -99,3 +101,15 @@ def test_approx_distinct_users_within_five_percent(spark, data_root):
     exact = {r["device"]: r["users"] for r in transactions.top_devices_by_fraud(spark, d).collect()}
     for r in transactions.approx_distinct_users_by_device(spark, d).collect():
         assert abs(r["users_approx"] - exact[r["device"]]) <= max(1, math.ceil(0.05 * exact[r["device"]]))
+
+
+def test_order_buckets_stay_even_with_outliers_and_crowding(spark):
+    rows = spark.range(6500).select((F.col("id") + 1_700_000_000).alias("late"), F.pow(F.col("id") / 6500, 6).alias("crowded"))
+    rows = rows.union(spark.createDataFrame([(0, 1.0)], "late long, crowded double"))
+    for column in ("late", "crowded"):
+        for descending in (False, True):
+            got = add_order_bucket(rows, column, 100, descending=descending)
+            sizes = got.groupBy("_bucket").agg(F.count("*").alias("n"), F.min(column).alias("low"), F.max(column).alias("high"))
+            found = sizes.orderBy("_bucket", ascending=not descending).collect()
+            assert max(r.n for r in found) <= 300
+            assert all(a.high < b.low for a, b in zip(found, found[1:]))
