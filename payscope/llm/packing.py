@@ -158,7 +158,7 @@ class Shard:
         return doc
 
     def neighbours(self, seed: int) -> Iterator[int]:
-        """Unused documents, best match of the seed first; then the others in order."""
+        """Unused documents, best match of the seed first and equal ones in order; then the others in order."""
         a, b = self.first[seed], self.first[seed + 1]
         telling = self.tokens[a:b][np.argsort(-self.weights[a:b], kind="stable")[:QUERY_TOKENS]]
         score = np.zeros(len(self.unused), np.float32)
@@ -167,10 +167,15 @@ class Shard:
             score[self.posting_docs[at]] += self.posting_weights[at]
         score[~self.unused] = 0
         found = np.flatnonzero(score)
-        for k in range(0, len(found), 16):
-            top = np.argpartition(-score[found], min(k + 16, len(found)) - 1)[: k + 16]
-            for doc in found[top[np.argsort(-score[found[top]], kind="stable")]][k:]:
-                yield self.take(int(doc))
+        page = 16
+        while len(found):
+            # Documents as good as the last of the page belong to it too, so that no tie crosses its end.
+            least = np.partition(score[found], -min(page, len(found)))[-min(page, len(found))]
+            best = score[found] >= least
+            for doc in found[best][np.argsort(-score[found[best]], kind="stable")]:
+                if self.unused[doc]:
+                    yield self.take(int(doc))
+            found, page = found[~best], 2 * page
         while self.next < len(self.unused):
             if self.unused[self.next]:
                 yield self.take(self.next)

@@ -139,6 +139,17 @@ def test_packing_keeps_every_token_once(docs):
         assert size == 64 or size & (size - 1) == 0
 
 
+def test_packing_takes_equal_short_documents_once_and_in_order():
+    rng = np.random.default_rng(3)
+    docs = [np.array([5, 6, 7, 1][-n:]) for n in rng.choice([1, 4], 700)]
+    idf = np.ones(8, np.float32)
+    tokens = sorted((d, start + k) for d, start, length, _, _ in packing.fill(docs, idf, 2048) for k in range(length))
+    assert tokens == [(d, k) for d, ids in enumerate(docs) for k in range(len(ids))]
+    shard = packing.Shard([docs[0]] * 700, idf)
+    shard.take(0)
+    assert list(shard.neighbours(0)) == list(range(1, 700))
+
+
 def test_page_text_leaves_out_surroundings():
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href=/>Home</a></nav><div class='ad'>Buy</div>"
