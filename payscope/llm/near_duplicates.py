@@ -7,12 +7,12 @@ documents agree on a sketch only if they share the shingles and their order.
 
 Exact copies are reduced to one document first.  Documents that share a sketch
 are then compared with the most central member of that bucket, the one whose
-sketches the most documents share, instead of with each other: a bucket of any
-size costs one comparison per member.  Members unlike the centre meet again in
-narrower buckets, of documents that agree on two sketches, until a round links
-no further document: texts that share no more than a passage part there, while of two
-similar texts fewer than one pair in a thousand agrees on a single sketch.  A
-link needs a similarity of at least 0.8: shingles matched by an alignment within
+sketches the most documents share, which joins most groups at one comparison
+per member.  Two members of a bucket can be alike without being like its
+centre, so afterwards every pair that shares a sketch and is still in two groups
+is looked at: large buckets are cut into tiles for that, and a pair's texts are
+compared unless fingerprints of all their shingles show that they differ too much.
+A link needs a similarity of at least 0.8: shingles matched by an alignment within
 a diagonal band, over all shingles of the two texts.
 """
 
@@ -28,13 +28,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.llm.text import grams, mix, slices, text_bytes, words
-from payscope.session import materialize, run_dir
+from payscope.session import materialize
 from payscope.sources.tables import read_table
 
 SHINGLE = 5
 SKETCHES = 16
 PICKED = 3
 SIMILARITY = 0.8
+#: Bytes of a fingerprint.  The share of them that agree strays from the true similarity by 0.018 at most (one standard deviation).
+PRINT = 512
+#: Four standard deviations below the similarity that a link needs.
+_MAYBE = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / PRINT) ** 0.5
+#: Larger buckets are looked at in tiles, pairs of parts of about this many members.
+_TILE = 1024
 _ODD = (np.random.default_rng(11).integers(0, 2**63, SKETCHES, np.uint64) << np.uint64(1)) | np.uint64(1)
 
 
@@ -87,6 +93,15 @@ def sketches(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
     return keys
 
 
+def fingerprints(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A row of ``PRINT`` bytes for each document: a code of the least shingle in each cell, 0 for an empty cell."""
+    owner = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    nothing = np.uint64(2**64 - 1)
+    least = np.full((len(at) - 1) * PRINT, nothing)
+    np.minimum.at(least, owner * PRINT + (hashes % np.uint64(PRINT)).astype(np.int64), hashes)
+    return np.where(least == nothing, 0, (least >> np.uint64(20)) % np.uint64(255) + np.uint64(1)).astype(np.uint8).reshape(-1, PRINT)
+
+
 def alignment(a: np.ndarray, b: np.ndarray) -> float:
     """Similarity of two sequences of distinct hashes: matches in common order over all their elements.
 
@@ -115,7 +130,7 @@ def alignment(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``same`` (digest of the text) and ``keys`` (sketches) of documents with an id and a word."""
+    """``doc_id``, ``same`` (digest of the text), ``keys`` (sketches), ``size`` (shingles) and ``print`` of documents with an id and a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -124,14 +139,17 @@ def signatures(docs: DataFrame) -> DataFrame:
             full = np.flatnonzero(np.diff(at))
             if not len(full):
                 continue
-            keys = sketches(hashes, np.r_[at[full], at[-1]])
+            at = np.r_[at[full], at[-1]]
+            keys = sketches(hashes, at)
+            prints = [p.tobytes() for p in fingerprints(hashes, at)]
             raw = data.tobytes()
             same = [blake2b(raw[offsets[k] : offsets[k + 1]], digest_size=16).digest() for k in full]
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * SKETCHES), pa.array(keys.ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(full)), pa.array(same, pa.binary()), lists], ["doc_id", "same", "keys"])
+            columns = [batch["doc_id"].take(pa.array(full)), pa.array(same, pa.binary()), lists, pa.array(np.diff(at)), pa.array(prints, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "same", "keys", "size", "print"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull()).mapInArrow(run, f"doc_id {kind}, same binary, keys array<long>")
+    return docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull()).mapInArrow(run, f"doc_id {kind}, same binary, keys array<long>, size long, print binary")
 
 
 def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -151,23 +169,48 @@ def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select(*names, "text_a", "text_b").mapInArrow(run, pairs.withColumn("good", F.lit(True)).schema)
 
 
-def with_centres(open_: DataFrame) -> DataFrame:
-    """Each document ``a`` with the centres ``b`` of its buckets, and the ``keys`` of the buckets that each is the centre of.
-
-    ``open_`` holds documents with their ``weight``, their ``sketches`` and the ``keys`` of their buckets.
-    """
-    members = open_.select("a", "weight", "sketches", F.explode("keys").alias("key"))
-    centres = members.groupBy("key").agg(F.max(F.struct("weight", (-F.col("a")).alias("low"))).alias("top"), F.count("*").alias("n")).filter("n > 1")
+def centre_pairs(members: DataFrame) -> DataFrame:
+    """Each document ``a`` with the centres ``b`` of its buckets; ``members`` holds ``key``, ``a`` and its ``weight``."""
+    centres = members.groupBy("key").agg(F.max(F.struct("weight", (-F.col("a")).alias("low"))).alias("top"))
     own = members.join(centres.select("key", (-F.col("top.low")).alias("b")), "key")
     # Gathered by document, so that the texts can be joined without another shuffle of the pairs.
-    found = own.groupBy("a").agg(F.first("weight").alias("weight"), F.first("sketches").alias("sketches"), F.collect_set(F.struct("b", "key")).alias("found"))
-    each = found.select("*", F.explode(F.array_distinct("found.b")).alias("b")).filter("a <> b")
-    return each.select("a", "b", "weight", "sketches", F.expr("transform(filter(found, f -> f.b = b), f -> f.key)").alias("keys"))
-
-
-#: Keys of the buckets of documents that agree on two sketches, one of them from a bucket that is still open.
-_TWO_SKETCHES = """array_distinct(flatten(transform(keys, k ->
-    transform(filter(sketches, s -> s <> k), s -> xxhash64(least(k, s), greatest(k, s))))))"""
+    return own.groupBy("a").agg(F.collect_set("b").alias("found")).select("a", F.explode("found").alias("b")).filter("a <> b")
+
+
+def open_pairs(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that share a sketch, lie in two groups and may be similar enough, each once."""
+    placed = texts.join(groups, "doc_id", "left").select(F.col("doc_id").alias("a"), F.coalesce("group_id", "doc_id").alias("part"), "keys", "size", "print")
+    members = placed.select("a", "part", F.explode("keys").alias("key"))
+    buckets = members.groupBy("key").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+    cut = members.join(buckets.select("key", F.ceil(F.col("n") / _TILE).alias("cuts")), "key").withColumn("own", F.expr("pmod(xxhash64(a), cuts)"))
+    cut = materialize(cut.select("a", "key", "own", F.explode(F.expr("transform(sequence(0, cuts - 1), c -> struct(least(c, own) AS low, greatest(c, own) AS high))")).alias("tile")))
+    lots = cut.count() // (2 * _TILE) + 1
+    tiles = cut.select("a", "key", "own", "tile.*").withColumn("lot", F.expr(f"pmod(xxhash64(key, low, high), {lots})"))
+
+    def run(table: pa.Table) -> pa.Table:
+        key, low, high, own, part, size = (table[c].to_numpy() for c in ("key", "low", "high", "own", "part", "size"))
+        keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES)
+        prints = np.frombuffer(b"".join(table["print"].to_pylist()), np.uint8).reshape(-1, PRINT)
+        order = np.lexsort((own, high, low, key))
+        tile = np.stack([key, low, high])[:, order]
+        cuts = np.flatnonzero(np.r_[True, (tile[:, 1:] != tile[:, :-1]).any(axis=0), True])
+        found = [np.empty((2, 0), np.int64)]
+        for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+            rows = order[begin:end]
+            first = np.count_nonzero(own[rows] == low[rows[0]]) if low[rows[0]] < high[rows[0]] else 0
+            for k in range(first or len(rows)):
+                x, others = rows[k], rows[first or k + 1 :]
+                y = others[(part[others] != part[x]) & (np.minimum(size[others], size[x]) >= SIMILARITY * np.maximum(size[others], size[x]))]
+                # A pair that shares several sketches is looked at in the bucket of the first.
+                y = y[keys[x][np.argmax(keys[y] == keys[x], axis=1)] == key[x]]
+                agree = np.count_nonzero((prints[y] == prints[x]) & (prints[x] > 0), axis=1)
+                y = y[agree >= _MAYBE * np.count_nonzero(prints[y] | prints[x], axis=1)]
+                found.append(np.stack([np.full(len(y), x), y]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": table["a"].take(pa.array(a)), "b": table["a"].take(pa.array(b))})
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return tiles.join(placed, "a").groupBy("lot").applyInArrow(run, f"a {kind}, b {kind}")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -199,26 +242,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     it has nothing to compare.  Rows with a null id have no group.
     """
     found = materialize(signatures(docs))
-    texts = found.groupBy("same").agg(F.min(F.struct("doc_id", "keys")).alias("first")).select("same", "first.*")
+    texts = found.groupBy("same").agg(F.min(F.struct("doc_id", "keys", "size", "print")).alias("first")).select("same", "first.*")
     keyed = texts.select(F.col("doc_id").alias("a"), F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    open_ = materialize(keyed.join(shared, "key").groupBy("a").agg(F.sum("n").alias("weight"), F.collect_list("key").alias("sketches")))
-    # The texts of documents that share a sketch are set aside once, for all rounds.
-    aside = materialize(docs.select("doc_id", "text").join(open_.select(F.col("a").alias("doc_id")), "doc_id", "left_semi"))
-    open_ = open_.withColumn("keys", F.col("sketches"))
-    spark, folder, rounds = docs.sparkSession, run_dir(docs.sparkSession, "near-duplicates"), 0
-    while True:
-        # A written table, as its many small files are read again by few tasks.
-        compared(with_centres(open_), aside).write.parquet(f"{folder}/round={rounds}")
-        tried = spark.read.parquet(f"{folder}/round={rounds}")
-        linked = spark.read.parquet(folder).filter("good").select("round", F.explode(F.array("a", "b")).alias("id"))
-        if linked.groupBy("id").agg(F.min("round").alias("since")).filter(F.col("since") == rounds).isEmpty():
-            break  # all links found now are between documents that were linked before
-        # Who is not like the bucket's centre may still be like one of the others.
-        open_ = tried.filter("not good").select("a", "weight", "sketches", "keys" if rounds else F.expr(_TWO_SKETCHES).alias("keys"))
-        rounds += 1
-    links = spark.read.parquet(folder).filter("good").select("a", "b")
-    groups = components(links)
+    met = keyed.join(shared, "key")
+    members = materialize(met.join(met.groupBy("a").agg(F.sum("n").alias("weight")), "a").select("a", "key", "weight"))
+    # The texts of documents that share a sketch are set aside once, for both comparisons.
+    ids = members.select(F.col("a").alias("doc_id")).distinct()
+    aside = materialize(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"))
+    central = materialize(compared(centre_pairs(members), aside).filter("good").select("a", "b"))
+    pairs = materialize(open_pairs(texts.join(ids, "doc_id", "left_semi"), components(central)))
+    groups = components(central.union(compared(pairs, aside).filter("good").select("a", "b")))
     first = texts.select("same", F.col("doc_id").alias("first"))
     members = found.select("doc_id", "same").join(first, "same").join(groups.withColumnRenamed("doc_id", "first"), "first", "left")
     grouped = members.select("doc_id", F.coalesce("group_id", "first").alias("group_id")).distinct()

@@ -73,6 +73,23 @@ def shingle_sets(texts):
     return out
 
 
+def edited_copies():
+    """Invented copies of one text, each with words of its own, so that many are like some copies and unlike others."""
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(150)]
+    for d in range(300):
+        text = base.copy()
+        for k in rng.sample(range(150), rng.choice([1, 3, 4, 5])):
+            text[k] = f"x{d}x{k}" if rng.random() < 0.7 else f"y{k}"
+        yield d, " ".join(text), None, None, None
+
+
+@pytest.mark.parametrize("tile", [1024, 16])
+def test_near_duplicates_among_edited_copies_match_all_pairs(spark, monkeypatch, tile):
+    monkeypatch.setattr(near_duplicates, "_TILE", tile)
+    test_near_duplicates_match_all_pairs(spark.createDataFrame(list(edited_copies()), DOCS))
+
+
 def test_near_duplicates_match_all_pairs(docs):
     sets = shingle_sets({r.doc_id: r.text for r in docs.collect()})
     group = {d: d for d in sets}
