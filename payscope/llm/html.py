@@ -4,15 +4,21 @@ A page is cut into blocks at its block-level tags; a block keeps its text, the
 share of it inside links, its share of frequent function words and the kinds
 of element around it.  The first pass decides what it can: blocks inside
 navigation, forms, adverts, comments and the like are boilerplate, as are
-blocks made of links; headings of an article and long blocks with enough
-function words are content.  The second pass gives every short block that is
-still open the label of its nearest decided neighbour.
+blocks made of links; long blocks are content if they have enough function
+words, and boilerplate if they have hardly any.  Inside ``<article>`` or
+``<main>`` half the length and half the function words are enough, and a block
+with fewer stays open, as a table or a list of names may.  The second pass gives
+every open block the label of its nearest decided neighbour, on its own side of
+the article's edge if there is one.  If no block of a page has enough function words, as in a language
+that is not listed, the open blocks of its article are its text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import string
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -41,6 +47,7 @@ _AROUND_NAMES = re.compile(
 _PIECE = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.DOTALL)
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
+_MARKS = string.punctuation + "«»“”„‘’…¿¡"
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -78,7 +85,7 @@ def blocks(page: str) -> Iterator[Block]:
         if text:
             words = text.lower().split()
             around = any(t[1] for t in open_tags)
-            yield Block(text, min(1.0, linked / len(text)), sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words), around, heading, any(t[2] for t in open_tags))
+            yield Block(text, min(1.0, linked / len(text)), sum(w.strip(_MARKS) in STOP_WORDS for w in words) / len(words), around, heading, any(t[2] for t in open_tags))
         linked = 0
 
     while at < len(page):
@@ -121,27 +128,30 @@ def blocks(page: str) -> Iterator[Block]:
 def main_text(page: str | None) -> str:
     """Text of the article of a page: its blocks, one to a line."""
     found = list(blocks(page or ""))
-    has_article = any(b.article and not b.around for b in found)
     labels: list[bool | None] = []
     for b in found:
-        if b.around or b.links > LINKED or (has_article and not b.article):
+        ease = 2 if b.article else 1
+        if b.around or b.links > LINKED:
             labels.append(False)
-        elif b.article or (len(b.text) >= LONG and b.stops >= STOPS):
+        elif len(b.text) * ease >= LONG and b.stops * ease >= STOPS:
             labels.append(True)
-        elif len(b.text) >= 2 * LONG:
+        elif len(b.text) >= 2 * LONG and not b.article:
             labels.append(b.stops >= STOPS / 3)
         else:
             labels.append(None)
+    if True not in labels:
+        labels = [True if v is None and b.article else v for v, b in zip(labels, found, strict=True)]
     decided = [k for k, v in enumerate(labels) if v is not None]
-    kept, near = [], 0
+    # Blocks of an article are nearer to each other than to what stands around it, and the other way round.
+    sides = {inside: [k for k in decided if found[k].article == inside] or decided for inside in (True, False)}
+    kept = []
     for k, b in enumerate(found):
         label = labels[k]
         if label is None and decided:
-            while near + 1 < len(decided) and decided[near + 1] <= k:
-                near += 1
-            sides = decided[near : near + 2]
+            near = sides[b.article]
+            at = bisect_left(near, k)
             # At equal distance a heading belongs to what follows it, other text to what comes before.
-            nearest = min(sides, key=lambda d: (abs(d - k), d < k if b.heading else d > k))
+            nearest = min(near[max(0, at - 1) : at + 1], key=lambda d: (abs(d - k), d < k if b.heading else d > k))
             label = labels[nearest]
         if label or (label is None and b.stops >= STOPS):
             kept.append(b.text)

@@ -177,6 +177,13 @@ def test_page_text_leaves_out_surroundings():
     assert html.main_text(None) == html.main_text("") == html.main_text("<") .replace("<", "") == ""
 
 
+def test_page_text_outside_and_inside_article_tags():
+    body = ["It was the first of the days on which they had to go to the town, and she was with them.", "There is not a word of it that he has from her, as they say in the village by the sea."]
+    card = "<article><a href=/x>Ten more stories for your weekend</a><p>Read on</p></article>"
+    assert html.main_text(f"<body><div>{body[0]}</div><div>So.</div><div>{body[1]}</div>{card}</body>") == f"{body[0]}\nSo.\n{body[1]}"
+    assert html.main_text("<article><h1>見出し</h1><p>" + "本文です。" * 50 + "</p></article><footer>x</footer>") == "見出し\n" + "本文です。" * 50
+
+
 def test_archive_records_round_trip(spark):
     block = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-A: b\r\n\r\n<p>One &amp; two</p><p>three</p>".encode()
     schema = "record_id string, target_uri string, warc_date string, payload_digest string, block_digest string, block binary"
