@@ -16,7 +16,10 @@ times its size, so only suffixes that can matter are sorted:
 4. The found spans return to their blocks, where they are cut out.
 
 Copies inside a block are settled there, so a passage that many documents
-share travels once for each block, not once for each document.
+share travels once for each block, not once for each document.  At the edges of
+such a passage the surroundings differ in every document; anchors that occur
+very often are therefore split into their ``SPAN``-byte strings, which meet by
+their own hashes, so that no task receives all surroundings of a common anchor.
 """
 
 from __future__ import annotations
@@ -43,6 +46,8 @@ _WIDE = SPAN + _CHOICES - 1  # the longest surroundings of an anchor
 _PLACE = np.uint64((1 << 28) - 1)
 BUCKET_BYTES = 6 << 20
 _SORTED_AT_ONCE = 8_000
+#: Anchors that occur as often are split into strings, as their surroundings may not fit one sort.
+COMMON = _SORTED_AT_ONCE
 
 _RUNS = "block long, starts binary, ends binary"
 
@@ -130,13 +135,17 @@ def _rows(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray
     """``data[first:first + length]`` of each row, padded with zeros to the widest."""
     across = np.arange(_WIDE)
     padded = np.r_[data, np.zeros(_WIDE, np.uint8)]
-    return padded[first[:, None] + across] * (across < length[:, None])
+    found = np.lib.stride_tricks.sliding_window_view(padded, _WIDE)[first]
+    found *= across < length[:, None]
+    return found
 
 
 def _alike(rows: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     """Class of each row; rows are alike if their keys and, byte by byte, their contents agree."""
-    at = np.arange(len(rows) + 1) * _WIDE
-    mark = span_hashes(np.ascontiguousarray(rows).ravel(), at[:-1], at[1:])
+    mark = np.zeros(len(rows), np.uint64)
+    for column, power in zip(rows.T, _POWERS.upto(_WIDE)[0], strict=True):  # one column at a time takes eight bytes a row, not eight for each of its bytes
+        mark += (column.astype(np.uint64) + np.uint64(1)) * power
+    mark = mix(mark)
     for key in keys:
         mark = mix(mark + key.astype(np.uint64))
     _, first, of = np.unique(mark, return_index=True, return_inverse=True)
@@ -195,6 +204,27 @@ def first_documents(rows: np.ndarray, anchor: np.ndarray, spans: np.ndarray, doc
     return smallest, at
 
 
+def _settled(text: np.ndarray, anchor: np.ndarray, spans: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which rows have an equal one in a smaller document of the same block."""
+    of = _alike(text, anchor, spans)
+    least = np.full(of.max() + 1 if len(of) else 0, np.iinfo(np.int64).max)
+    np.minimum.at(least, of, doc)
+    return doc > least[of]
+
+
+def split_common(data: np.ndarray, anchor: np.ndarray, first: np.ndarray, last: np.ndarray, doc: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The given rows with the ``common`` ones split into a row for each string, whose anchor is the string's hash.
+
+    Returns anchor, first, last, doc, and which rows a smaller document of the block settles.
+    """
+    spans = (last - first + 1)[common]
+    at = np.repeat(first[common] - np.r_[0, np.cumsum(spans)][:-1], spans) + np.arange(spans.sum())
+    own, held = span_hashes(data, at, at + SPAN), np.repeat(doc[common], spans)
+    settled = _settled(_rows(data, at, np.full(len(at), SPAN)), own, np.zeros(len(at)), held)
+    rest = ~common
+    return np.r_[anchor[rest], own], np.r_[first[rest], at], np.r_[last[rest], at], np.r_[doc[rest], held], np.r_[np.zeros(rest.sum(), bool), settled]
+
+
 def _stored(docs: DataFrame, others: list[str]) -> DataFrame:
     """Documents in compressed blocks: ``block``, their ids, where each text ends, the bytes, and the ``others`` of their columns."""
 
@@ -228,22 +258,24 @@ def repeated_runs(blocks: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 data, offsets, _ = _opened(row)
-                own = np.unique(anchors(data, offsets)[0])
+                own, count = np.unique(anchors(data, offsets)[0], return_counts=True)
+                # Five bytes of the anchor and two for how often it occurs.
+                listed = np.c_[own.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:], np.minimum(count, 2**16 - 1).astype("<u2").view(np.uint8).reshape(-1, 2)]
                 bucket = own % np.uint64(buckets)
-                parts = [own[bucket == b] for b in range(buckets)]
-                packed = [np.ascontiguousarray(p.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:]).tobytes() for p in parts]
+                packed = [listed[bucket == b].tobytes() for b in range(buckets)]
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets)), pa.array([row["block"]] * buckets), pa.array(packed, pa.binary())], ["bucket", "block", "own"])
 
     def find_shared(table: pa.Table) -> pa.Table:
         own = table["own"].to_pylist()
-        sizes = np.array([len(x) // 5 for x in own])
+        sizes = np.array([len(x) // 7 for x in own])
         wide = np.zeros((sizes.sum(), 8), np.uint8)
-        wide[:, :5] = np.frombuffer(b"".join(own), np.uint8).reshape(-1, 5)
+        rows = np.frombuffer(b"".join(own), np.uint8).reshape(-1, 7)
+        wide[:, :5] = rows[:, :5]
         _, of, count = np.unique(wide.view("<u8").ravel(), return_inverse=True, return_counts=True)
-        shared = count[of] > 1
+        often = np.bincount(of, np.ascontiguousarray(rows[:, 5:]).view("<u2").ravel())
         at = np.r_[0, np.cumsum(sizes)]
-        flags = [np.packbits(shared[a:b]).tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
-        return pa.table({"block": table["block"], "bucket": table["bucket"], "flags": pa.array(flags, pa.binary())})
+        flags, common = ([np.packbits(x[a:b]).tobytes() for a, b in zip(at[:-1], at[1:], strict=True)] for x in (count[of] > 1, often[of] >= COMMON))
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "flags": pa.array(flags, pa.binary()), "common": pa.array(common, pa.binary())})
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1)
@@ -253,21 +285,23 @@ def repeated_runs(blocks: DataFrame, buckets: int) -> DataFrame:
                 anchor, _, first, last = anchors(data, offsets)
                 own, count = np.unique(anchor, return_counts=True)
                 bucket = own % np.uint64(buckets)
-                shared = count > 1
+                shared, common = count > 1, np.zeros(len(own), bool)
                 for flags in row["flags"] or []:
                     at = np.flatnonzero(bucket == flags["bucket"])
                     shared[at] |= np.unpackbits(np.frombuffer(flags["flags"], np.uint8), count=len(at)).astype(bool)
-                keep = shared[np.searchsorted(own, anchor)]
-                anchor, first, last = anchor[keep], first[keep], last[keep]
+                    common[at] = np.unpackbits(np.frombuffer(flags["common"], np.uint8), count=len(at))
+                kind = np.searchsorted(own, anchor)
+                keep = shared[kind]
+                anchor, first, last, common = anchor[keep], first[keep], last[keep], common[kind[keep]]
                 if not len(anchor):
                     continue
                 doc = ids[np.searchsorted(offsets, first, "right") - 1]
+                settled = _settled(_rows(data, first, last - first + SPAN), anchor, last - first, doc)
+                gone = [(first[settled], last[settled])]
+                anchor, first, last, doc, settled = split_common(data, *(x[~settled] for x in (anchor, first, last, doc, common)))
+                gone.append((first[settled], last[settled]))
                 text = _rows(data, first, last - first + SPAN)
-                of = _alike(text, anchor, last - first)
-                least = np.full(of.max() + 1, np.iinfo(np.int64).max)
-                np.minimum.at(least, of, doc)
-                settled = doc > least[of]
-                out = [(-1 - int(row["block"]) % buckets, b"", first[settled], last[settled], doc[:0], text[:0])]
+                out = [(-1 - int(row["block"]) % buckets, b"", *(np.concatenate(x) for x in zip(*gone, strict=True)), doc[:0], text[:0])]
                 to = (anchor % np.uint64(buckets)).astype(np.int64)
                 for b in np.unique(to[~settled]):
                     at = np.flatnonzero((to == b) & ~settled)
@@ -299,8 +333,8 @@ def repeated_runs(blocks: DataFrame, buckets: int) -> DataFrame:
         return pa.table({"block": pa.array([b for b, _, _ in out], pa.int64()), "starts": pa.array([s.tobytes() for _, s, _ in out], pa.binary()), "ends": pa.array([e.astype("<i4").tobytes() for _, _, e in out], pa.binary())})
 
     listed = blocks.mapInArrow(list_anchors, "bucket long, block long, own binary")
-    flags = listed.groupBy("bucket").applyInArrow(find_shared, "block long, bucket long, flags binary")
-    by_block = flags.groupBy("block").agg(F.collect_list(F.struct("bucket", "flags")).alias("flags"))
+    flags = listed.groupBy("bucket").applyInArrow(find_shared, "block long, bucket long, flags binary, common binary")
+    by_block = flags.groupBy("block").agg(F.collect_list(F.struct("bucket", "flags", "common")).alias("flags"))
     around = blocks.join(by_block, "block", "left").mapInArrow(surroundings, "bucket long, block long, anchor binary, first binary, last binary, doc binary, text binary")
     return around.groupBy("bucket").applyInArrow(settle, _RUNS)
 

@@ -50,6 +50,21 @@ def test_repeated_spans_match_brute_force(docs):
         assert (got[d].n_bytes, got[d].n_removed, got[d].kept_sha256) == (len(t), gone.sum(), hashlib.sha256(kept).hexdigest())
 
 
+def test_strings_of_a_common_passage_meet_apart(spark, docs, monkeypatch):
+    rng = random.Random(4)
+    passage = sentence(rng, 20).encode()
+    texts = [sentence(rng, 12).encode() + passage + sentence(rng, 12).encode() for _ in range(200)]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.r_[0, np.cumsum([len(t) for t in texts])]
+    anchor, _, first, last = repeated_spans.anchors(data, offsets)
+    doc = np.searchsorted(offsets, first, "right") - 1
+    assert np.unique(anchor, return_counts=True)[1].max() == 200
+    key, *_, settled = repeated_spans.split_common(data, anchor, first, last, doc, np.ones(len(anchor), bool))
+    assert np.unique(key[~settled], return_counts=True)[1].max() == 1
+    monkeypatch.setattr(repeated_spans, "COMMON", 2)
+    rows = [(1000 + i, t.decode(), None, None, None) for i, t in enumerate(texts)]
+    test_repeated_spans_match_brute_force(docs.union(spark.createDataFrame(rows, DOCS)).repartition(6))
+
+
 def test_suffix_order_sorts_by_group_and_text():
     rng = np.random.default_rng(1)
     text = rng.integers(97, 99, 600).astype(np.uint8)
