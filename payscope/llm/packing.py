@@ -33,7 +33,7 @@ END_TOKEN = 1
 SHARD_TOKENS = 2_000_000
 QUERY_TOKENS = 16
 K1, B = 1.2, 0.75
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 400_000
 
 
 class WordTokenizer:
@@ -41,8 +41,11 @@ class WordTokenizer:
 
     For byte-pair vocabularies that lower-case text, drop white space, split
     letters from punctuation and mark the end of a word in its last token.  New
-    words made of letters only are encoded many at a time and told apart by that
-    mark; the others one by one.
+    words made of joining letters only are encoded many at a time and told apart by that
+    mark; the others one by one.  Some letters do not join their word, as they
+    turn into a letter and an accent; the tokenizer itself is asked about each.
+
+    Once the cache is full, the words used since it was last full are kept.
     """
 
     def __init__(self, path: str) -> None:
@@ -52,16 +55,25 @@ class WordTokenizer:
         self.ends = np.zeros(self.model.get_vocab_size(), bool)
         self.ends[[i for word, i in self.model.get_vocab().items() if word.endswith("</w>")]] = True
         self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.joins: dict[str, bool] = {}
         self.marks = {m: self._ids(m.decode()) for m in (b",", b".")}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _joining(self, texts: list[str]) -> list[bool]:
+        """Whether each text is made of letters that stay one word with their neighbours."""
+        letters = {c for t in texts if not t.isascii() for c in t} - self.joins.keys()
+        between = self.model.encode_batch_fast([f"a{c}a" for c in letters], add_special_tokens=False)
+        self.joins.update((c, c.isalpha() and self.ends[got.ids].sum() == 1) for c, got in zip(letters, between, strict=True))
+        return [t.isalpha() and (t.isascii() or all(self.joins[c] for c in t)) for t in texts]
+
     def _learn(self, words: list[bytes]) -> None:
         bare = {w: w[:-1] if w[-1:] in self.marks and w[:-1] else w for w in words}
         fresh = [w for w in dict.fromkeys(bare.values()) if w not in self.words]
         texts = [w.decode() for w in fresh]
-        lettered = [t.isalpha() for t in texts]
+        lettered = self._joining(texts)
         plain = [t for t, k in zip(texts, lettered, strict=True) if k]
         if plain:
             ids = np.array(self.model.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
@@ -71,15 +83,18 @@ class WordTokenizer:
         for text, got in zip(others, self.model.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.words[text.encode()] = np.array(got.ids, "<u4").tobytes()
         for word, stem in bare.items():
-            if word != stem:  # a mark after a letter is a token of its own; after anything else it may join it
-                joined = stem[-1:].isalpha() or stem.decode()[-1].isalpha()
+            if word != stem:  # a mark after a joining letter is a token of its own; after anything else it may join it
+                joined = stem[-1:].isalpha() or self.joins.get(stem.decode()[-1], False)
                 self.words[word] = self.words[stem] + self.marks[word[-1:]] if joined else self._ids(word.decode())
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").encode().lower().split() for t in texts]
         if len(self.words) > _CACHED_WORDS:
-            self.words.clear()
+            self.words, self.older = {}, self.words
         new = {w for words in split for w in words} - self.words.keys()
+        known = new & self.older.keys()
+        self.words.update((w, self.older[w]) for w in known)
+        new -= known
         if new:
             self._learn(list(new))
         return [b"".join([self.words[w] for w in words]) for words in split]

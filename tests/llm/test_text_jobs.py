@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import unicodedata
 import zlib
 
 import numpy as np
@@ -233,3 +234,14 @@ def test_empty_tables(spark, docs):
     assert packing.pack(none, packing.default_tokenizer()).isEmpty()
     assert language.identify(none, language.fit_languages(none)).isEmpty()
     assert toxicity.fit_toxicity(none, none.select("doc_id", F.lit(1).alias("label"))) is None
+
+
+def test_cached_token_ids_of_every_character(monkeypatch):
+    monkeypatch.setattr(packing, "_CACHED_WORDS", 50_000)
+    encode = packing.WordTokenizer(packing.default_tokenizer())
+    characters = [chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) not in ("Cn", "Co", "Cs")]
+    texts = [f"{c} ab{c}cd {c}, x{c}." for c in characters] + ["İstanbul IĞDIR, ΟΔΟΣ. don't क़लम éa"]
+    plain = encode.model.encode_batch_fast(texts, add_special_tokens=False)
+    for at in range(0, len(texts), 5000):
+        for text, got, want in zip(texts[at : at + 5000], encode(texts[at : at + 5000]), plain[at : at + 5000], strict=True):
+            assert np.frombuffer(got, "<u4").tolist() == want.ids, text
