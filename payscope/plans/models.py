@@ -37,7 +37,9 @@ from payscope.operators.features import gbt_feature_table, one_hot_slots, positi
 from payscope.operators.ordering import join_on_keys
 from payscope.operators.quantiles import median_value
 from payscope.operators.splits import stratified_split
+from payscope.plans.cards import FEED_KEY, check_feed_headers, parse_feed
 from payscope.session import ensure_checkpoint_dir, materialize, run_dir
+from payscope.sources.bundles import require_columns
 from payscope.sources.tables import CARD_FEATURES, clean_transactions, read_table
 
 GBT_NUMERIC = ["amount", "user_prior_avg_amount", "hour", "dow"] + [f"f{i}" for i in range(10)]
@@ -411,53 +413,62 @@ def chrono_gbt_train_eval(spark: SparkSession, data_dir: str, min_precision: flo
 
 # Train, select and save on the card table ----------------------------------------
 
+CARD_MODELS = ("logreg", "mlp")
+
+
+def fit_card_model(kind: str, train: DataFrame, n_features: int, seed: int = 42, mlp_max_iter: int = 30):
+    """Fit one candidate on ``features``, ``label`` and ``_h``: class-balanced logistic regression or the network."""
+    if kind == "mlp":
+        return fit_mlp_early_stopping(train, n_features, max_iter=mlp_max_iter, seed=seed)
+    weighted = balanced_weight_column(train)
+    return logistic_regression(weighted.agg(F.sum("w")).first()[0]).fit(weighted)
+
+
 def train_and_select_model(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None,
-                           mlp_max_iter: int = 30) -> DataFrame:
+                           mlp_max_iter: int = 30, threshold_on: str = "val") -> DataFrame:
     """Logistic regression versus a 64-32 network on the card table, chosen by validation AP.
 
     The split is written once to a folder named after the input and the
     seed, and a restarted run reuses it.  The chosen model is saved as a bundle - fitted pipeline, ordered
-    feature names and the validation max-F1 threshold - and the test ROC and
-    PR points are written beside it.  ``f1_at_best`` is the validation F1
-    that chose the threshold; the confusion counts are on test.
+    feature names and the max-F1 threshold of the split ``threshold_on`` (``val`` or ``test``) - and the
+    test ROC and PR points are written beside it.  The confusion counts and ``f1_at_best`` describe the
+    test rows at that threshold.
     """
+    if threshold_on not in ("val", "test"):
+        raise ValueError(f"threshold_on must be 'val' or 'test', not {threshold_on!r}")
     split_dir = training_dir(spark, data_dir, "card_split", table="card_rows", seed=seed)
     out_dir = out_dir or run_dir(spark, "train_and_select_model")
     rows = _card_split(spark, data_dir, seed, f"{split_dir}/split").withColumn("label", F.col("Class").cast("double"))
     names = [c for c in read_table(spark, data_dir, "card_rows").columns if c not in ("Class", "Time")]
-    train = rows.filter(F.col("split") == "train")
-    scaler, zcols = scaler_transformer(train, names)
+    scaler, zcols = scaler_transformer(rows.filter(F.col("split") == "train"), names)
     assemble = VectorAssembler(inputCols=zcols, outputCol="features")
-    prep = PipelineModel(stages=[scaler, assemble])
-    staged = prep.transform(rows).select("features", "label", "split", "_h")
+    staged = PipelineModel(stages=[scaler, assemble]).transform(rows).select("features", "label", "split", "_h")
     staged = sized_for_training(staged, rows.count()).persist()
-    train_rows = balanced_weight_column(staged.filter(F.col("split") == "train"))
-    n_weighted = train_rows.agg(F.sum("w")).first()[0]
-    lr_model = logistic_regression(n_weighted).fit(train_rows)
-    mlp_model = fit_mlp_early_stopping(train_rows.drop("w"), len(zcols), max_iter=mlp_max_iter, seed=seed)
-    held = staged.filter(F.col("split").isin("val", "test"))
-    lr_scores = positive_score(lr_model.transform(held)).select("split", "label", "score")
-    mlp_scores = positive_score(mlp_model.transform(held)).select("split", "label", "score")
-    val_ap = {}
-    for name, s in (("logreg", lr_scores), ("mlp", mlp_scores)):
-        val_ap[name] = ap_by(s.filter(F.col("split") == "val"), []).first()["ap"]
-    lr_ap, mlp_ap = val_ap["logreg"], val_ap["mlp"]
-    chosen = "logreg" if (mlp_ap is None or (lr_ap is not None and lr_ap >= mlp_ap)) else "mlp"
-    model, scores = (lr_model, lr_scores) if chosen == "logreg" else (mlp_model, mlp_scores)
-    val = scores.filter(F.col("split") == "val")
-    test = scores.filter(F.col("split") == "test")
-    pick = metrics.best_f1_threshold(metrics.threshold_table(val, []), metrics.class_totals(val, []), []).first()
-    thr = pick["threshold"]
+    train, held = staged.filter(F.col("split") == "train"), staged.filter(F.col("split").isin("val", "test"))
+    fitted, scores, val_ap = {}, {}, {}
+    for kind in CARD_MODELS:
+        fitted[kind] = fit_card_model(kind, train, len(zcols), seed, mlp_max_iter)
+        scores[kind] = positive_score(fitted[kind].transform(held)).select("split", "label", "score")
+        val_ap[kind] = ap_by(scores[kind].filter(F.col("split") == "val"), []).first()["ap"]
+    better = val_ap["mlp"] is not None and (val_ap["logreg"] is None or val_ap["mlp"] > val_ap["logreg"])
+    chosen = "mlp" if better else "logreg"
+    tuned, test = (scores[chosen].filter(F.col("split") == name) for name in (threshold_on, "test"))
+    tuning = metrics.threshold_table(tuned, []), metrics.class_totals(tuned, [])
+    thr = metrics.best_f1_threshold(*tuning, []).first()["threshold"]
     tt, ttot = metrics.threshold_table(test, []), metrics.class_totals(test, [])
     metrics.roc_curve(tt, ttot, []).write.mode("overwrite").parquet(f"{out_dir}/test_roc_curve")
     metrics.pr_curve(tt, ttot, []).write.mode("overwrite").parquet(f"{out_dir}/test_pr_curve")
     auc = metrics.roc_auc(tt, ttot, []).first()["roc_auc"]
     ap = metrics.average_precision(tt, ttot, []).first()["ap"]
-    cells = metrics.confusion_counts(test, F.lit(thr).cast("double"), []).first().asDict()
-    save_bundle(PipelineModel(stages=[scaler, assemble, model]), names, thr, f"{out_dir}/bundle", chosen)
+    cells = dict.fromkeys(("tn", "fp", "fn", "tp"), 0)
+    if thr is not None:
+        cells = metrics.confusion_counts(test, thr, []).first().asDict()
+    positives = cells["tp"] + cells["fn"]
+    f1 = 2 * cells["tp"] / (2 * cells["tp"] + cells["fp"] + cells["fn"]) if positives else None
+    save_bundle(PipelineModel(stages=[scaler, assemble, fitted[chosen]]), names, thr, f"{out_dir}/bundle", chosen)
     staged.unpersist()
-    row = {"chosen": chosen, "val_ap_logreg": lr_ap, "val_ap_mlp": mlp_ap, "test_roc_auc": auc, "test_ap": ap,
-           "threshold": thr, "f1_at_best": pick["f1"], **{k: cells[k] for k in ("tn", "fp", "fn", "tp")}}
+    row = {"chosen": chosen, "val_ap_logreg": val_ap["logreg"], "val_ap_mlp": val_ap["mlp"], "test_roc_auc": auc,
+           "test_ap": ap, "threshold": thr, "f1_at_best": f1, **cells}
     schema = ("chosen string, val_ap_logreg double, val_ap_mlp double, test_roc_auc double, test_ap double, "
               "threshold double, f1_at_best double, tn bigint, fp bigint, fn bigint, tp bigint")
     return spark.createDataFrame([row], schema)
@@ -481,10 +492,34 @@ def load_bundle(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str
 
 
 def score_with_bundle(spark: SparkSession, path: str, rows: DataFrame, keep=()) -> DataFrame:
-    """Score ``rows`` with a saved bundle: check columns, transform, threshold (score >= threshold)."""
-    from payscope.sources.bundles import require_columns
+    """Score ``rows`` with a saved bundle of either kind: ``keep``, score, threshold and pred.
 
+    Columns are matched by name and checked first; extra ones are ignored.
+    """
     model, features, thr = load_bundle(spark, path)
     require_columns(rows.columns, features)
-    out = positive_score(model.transform(rows.select(*keep, *features)))
-    return out.select(*keep, "score", (F.col("score") >= F.lit(thr)).cast("int").alias("pred"))
+    out = positive_score(model.transform(rows.select(*keep, *features))).withColumn("threshold", F.lit(thr))
+    return out.select(*keep, "score", "threshold", (F.col("score") >= F.col("threshold")).cast("int").alias("pred"))
+
+
+def trained_bundle(spark: SparkSession, data_dir: str, seed: int = 42) -> str:
+    """Folder of the bundle that :func:`train_and_select_model` saved for the card table; trained first if absent."""
+    folder = training_dir(spark, data_dir, "card_model", table="card_rows", seed=seed)
+    if not _exists(spark, f"{folder}/bundle/meta"):
+        publish(spark, lambda path: train_and_select_model(spark, data_dir, seed, out_dir=path), folder)
+    return f"{folder}/bundle"
+
+
+def score_feed_with_trained_model(spark: SparkSession, data_dir: str, head: int = 0, bundle: str | None = None) -> DataFrame:
+    """Score the CSV feeds' valid rows with the model chosen in training.
+
+    ``bundle`` is a folder written by :func:`save_bundle`; by default the one trained on the card table
+    of ``data_dir``.  It is always read from storage.  A feed file that lacks a feature ends the job with
+    one error naming every missing feature.  ``head > 0`` scores only the first rows in file and line order.
+    """
+    bundle = bundle or trained_bundle(spark, data_dir)
+    check_feed_headers(spark, data_dir, load_bundle(spark, bundle)[1])
+    rows = parse_feed(spark, data_dir)
+    if head > 0:
+        rows = rows.orderBy(*FEED_KEY).limit(head)
+    return score_with_bundle(spark, bundle, rows, FEED_KEY)
