@@ -19,26 +19,24 @@ scales, class counts) and fitted parameters do.
 
 from __future__ import annotations
 
+import hashlib
 import json
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-)
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.operators import metrics
+from payscope.operators.boosting import boost
 from payscope.operators.features import gbt_feature_table, one_hot_slots, positive_weight, scaler_stats
 from payscope.operators.ordering import join_on_keys
 from payscope.operators.quantiles import median_value
 from payscope.operators.splits import stratified_split
 from payscope.plans.cards import FEED_KEY, check_feed_headers, parse_feed
-from payscope.session import ensure_checkpoint_dir, materialize, run_dir
+from payscope.session import exists, materialize, publish, run_dir, shared_dir
 from payscope.sources.bundles import require_columns
 from payscope.sources.tables import CARD_FEATURES, clean_transactions, read_table
 
@@ -78,18 +76,16 @@ def logistic_regression(n_weighted: float, c: float = 1.0, max_iter: int = 2000,
     )
 
 
-ROWS_PER_TRAINING_PARTITION = 1_000_000
+ROWS_PER_TRAINING_PARTITION = 100_000
 
 
 def sized_for_training(df: DataFrame, n_rows: int, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
-    """Coalesce training rows to about ``rows_per_partition`` rows per partition.
+    """Deal training rows to partitions of about ``rows_per_partition`` rows.
 
-    Iterative learners run one Spark job per iteration; on small inputs most
-    of each job is task overhead, while large inputs keep one partition per
-    million rows.  ``coalesce`` merges partitions without a shuffle.
+    Iterative learners run one Spark job or more per iteration; on small inputs most
+    of each job is task overhead.  The rows are shuffled, so that whatever computes them keeps its own tasks.
     """
-    want = max(1, -(-n_rows // rows_per_partition))
-    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+    return df.repartition(max(1, -(-n_rows // rows_per_partition)))
 
 
 def balanced_weight_column(df: DataFrame, label: str = "label") -> DataFrame:
@@ -166,7 +162,7 @@ def fit_mlp_early_stopping(
 
 def _card_split(spark: SparkSession, data_dir: str, seed: int = 42, split_dir: str | None = None) -> DataFrame:
     """Card rows with the stratified split, written once and reused on rerun when ``split_dir`` is given."""
-    if split_dir and _exists(spark, f"{split_dir}/_SUCCESS"):
+    if split_dir and exists(spark, f"{split_dir}/_SUCCESS"):
         return spark.read.parquet(split_dir)
     rows = stratified_split(read_table(spark, data_dir, "card_rows"), "Class", 0.2, 0.2, seed)
     rows = rows.withColumn("_h", F.xxhash64(F.lit(seed + 1), *[F.col(c) for c in rows.columns]))
@@ -197,41 +193,11 @@ def training_dir(spark: SparkSession, data_dir: str, kind: str, table: str = "tx
     same model on the same rows - finds the fitted model instead of training
     it again, while changed input gets a new folder.
     """
-    import hashlib
-
-    from payscope.session import shared_dir
-
     key = input_fingerprint(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
     key += "|" + kind + "|" + json.dumps(params, sort_keys=True)
     return f"{shared_dir(spark)}/models/{kind}-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-def publish(spark: SparkSession, write, final: str) -> None:
-    """Write a folder under a private name, then rename it to ``final`` in one step.
-
-    Jobs that share a folder (the same model trained by two jobs at once)
-    never see a half-written one: the first rename wins, and a job that loses
-    the race removes only the private folder it wrote itself.
-    """
-    import uuid
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    private = f"{final}.part-{uuid.uuid4().hex[:12]}"
-    write(private)
-    src, dst = jvm.org.apache.hadoop.fs.Path(private), jvm.org.apache.hadoop.fs.Path(final)
-    fs = src.getFileSystem(conf)
-    if fs.exists(dst) or not fs.rename(src, dst):
-        fs.delete(src, True)
-
-
 def train_mlp(spark: SparkSession, data_dir: str, seed: int = 42, max_iter: int = 30) -> DataFrame:
     """Held-out average precision of a 64-32 network on standardized card features."""
     split_dir = training_dir(spark, data_dir, "card_split", table="card_rows", seed=seed)
@@ -261,8 +227,12 @@ def train_mlp(spark: SparkSession, data_dir: str, seed: int = 42, max_iter: int
 # Boosted trees on transactions ---------------------------------------------------
 
 def gbt_training_rows(txns: DataFrame) -> DataFrame:
-    """Feature table with one-hot slot indices, a filled amount and the positive weight ``w``."""
-    table = materialize(gbt_feature_table(materialize(txns)))
+    """The chronological split's feature table, ready for boosted trees."""
+    return encoded_for_trees(materialize(gbt_feature_table(materialize(txns))))
+
+
+def encoded_for_trees(table: DataFrame) -> DataFrame:
+    """Add one-hot slot indices, a filled amount and the positive weight ``w``, all learnt from the split ``train``."""
     train = table.filter(F.col("split") == "train")
     table = one_hot_slots(table, train, ["device", "country"])
     fill = median_value(train, "amount", "_amt_fill")
@@ -277,35 +247,31 @@ def gbt_training_rows(txns: DataFrame) -> DataFrame:
     return table
 
 
-def gbt_pipeline(n_trees: int = 500, sampled: bool = True, seed: int = 0,
-                 validation_col: str | None = None) -> Pipeline:
-    """Encoding, assembly and boosted trees as one pipeline, saved and reloaded as a unit."""
-    enc = OneHotEncoder(inputCols=["device_idx", "country_idx"], outputCols=["device_vec", "country_vec"],
-                        dropLast=True, handleInvalid="keep")
-    asm = VectorAssembler(inputCols=["device_vec", "country_vec"] + GBT_NUMERIC, outputCol="features",
-                          handleInvalid="keep")
-    gbt = GBTClassifier(
-        featuresCol="features", labelCol="label", weightCol="w", maxIter=n_trees, stepSize=0.05, maxDepth=6,
-        subsamplingRate=0.8 if sampled else 1.0, featureSubsetStrategy="0.8" if sampled else "all",
-        maxBins=255 if not sampled else 32, seed=seed, checkpointInterval=10,
-    )
-    if validation_col:
-        # Stops once a round improves the held-back loss by less than MLlib's
-        # default tolerance (1% of the current error); the best round is kept.
-        gbt.setValidationIndicatorCol(validation_col)
-    return Pipeline(stages=[enc, asm, gbt])
+#: Tree settings: with row and column sampling, and without it on finer bins.
+SAMPLED = {"rate": 0.05, "depth": 6, "bins": 32, "row_share": 0.8, "column_share": "0.8"}
+UNSAMPLED = {"rate": 0.05, "depth": 6, "bins": 255, "row_share": 1.0, "column_share": "all"}
 
 
-def fit_or_resume(pipeline: Pipeline, rows: DataFrame, model_dir: str | None) -> PipelineModel:
-    """Fit, save the fitted pipeline; when ``model_dir`` already holds one, load it instead."""
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    if model_dir and _exists(spark, f"{model_dir}/metadata"):
-        return PipelineModel.load(model_dir)
-    model = pipeline.fit(rows)
-    if model_dir:
-        publish(spark, lambda path: model.write().save(path), model_dir)
-    return model
+def boosted_model(table: DataFrame, folder: str, n_trees: int, seed: int, settings: dict, early_stop: bool = False) -> PipelineModel:
+    """Encoding, assembly and boosted trees, fitted to the rows of ``table`` with split ``train``.
+
+    The fitted pipeline is saved in ``folder``, and so are its trees block by block: a finished fit is loaded,
+    a stopped one continued.  ``early_stop`` holds back the rows marked ``_check`` to decide the number of trees.
+    """
+    spark = table.sparkSession
+    if exists(spark, f"{folder}/model"):
+        return PipelineModel.load(f"{folder}/model")
+    train = table.filter(F.col("split") == "train")
+    encoder = OneHotEncoder(inputCols=["device_idx", "country_idx"], outputCols=["device_vec", "country_vec"],
+                            dropLast=True, handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=["device_vec", "country_vec"] + GBT_NUMERIC, outputCol="features", handleInvalid="keep")
+    prepared = PipelineModel(stages=[encoder.fit(train), assembler])
+    held = [F.col("_check").alias("held")] if early_stop else []
+    rows = prepared.transform(train).select("features", "label", "w", *held)
+    rows = materialize(rows.repartition(max(1, -(-train.count() // ROWS_PER_TRAINING_PARTITION))))
+    trees = boost(rows, f"{folder}/blocks", n_trees, seed=seed, **settings)
+    publish(spark, lambda path: PipelineModel(stages=[*prepared.stages, trees]).save(path), f"{folder}/model")
+    return PipelineModel.load(f"{folder}/model")
 
 
 def _gbt_report(spark, table, model, with_rounds=False):
@@ -326,7 +292,7 @@ def _gbt_report(spark, table, model, with_rounds=False):
 def _gbt_rows(spark: SparkSession, data_dir: str, folder: str, with_check: bool = False) -> DataFrame:
     """The boosted-tree training table, written once under ``folder`` and reused."""
     path = f"{folder}/rows"
-    if not _exists(spark, f"{path}/_SUCCESS"):
+    if not exists(spark, f"{path}/_SUCCESS"):
         table = gbt_training_rows(clean_transactions(read_table(spark, data_dir, "txn_events")))
         if with_check:
             table = table.withColumn("_check", F.pmod(F.xxhash64("txn_id"), F.lit(10)) == 0)
@@ -334,19 +300,22 @@ def _gbt_rows(spark: SparkSession, data_dir: str, folder: str, with_check: bool
     return spark.read.parquet(path)
 
 
+def sampled_trees(spark: SparkSession, data_dir: str, n_trees: int, seed: int, folder: str | None = None) -> tuple[DataFrame, PipelineModel]:
+    """The training table and its model with row and column sampling, shared by all jobs that want the same one."""
+    folder = folder or training_dir(spark, data_dir, "gbt", n_trees=n_trees, seed=seed, features=GBT_NUMERIC, **SAMPLED)
+    table = _gbt_rows(spark, data_dir, folder)
+    return table, boosted_model(table, folder, n_trees, seed, SAMPLED)
+
+
 def train_gbt(spark: SparkSession, data_dir: str, n_trees: int = 500, seed: int = 0,
               model_dir: str | None = None) -> DataFrame:
     """Validation and test average precision of weighted, sampled boosted trees.
 
     ``n_trees`` is the number of boosting rounds (500 by default).  The
-    training table and the fitted pipeline are kept in a folder named after
-    the input and the settings, so a stopped run resumes without retraining.
+    training table, the trees fitted so far and the fitted pipeline are kept in a folder named after
+    the input and the settings, so a stopped run goes on from its last block of trees.
     """
-    folder = model_dir or training_dir(spark, data_dir, "gbt", n_trees=n_trees, seed=seed, sampled=True)
-    table = _gbt_rows(spark, data_dir, folder)
-    model = fit_or_resume(gbt_pipeline(n_trees, True, seed), table.filter(F.col("split") == "train"),
-                          f"{folder}/model")
-    return _gbt_report(spark, table, model)
+    return _gbt_report(spark, *sampled_trees(spark, data_dir, n_trees, seed, model_dir))
 
 
 def train_gbt_histogram(spark: SparkSession, data_dir: str, n_trees: int = 500, seed: int = 0,
@@ -354,16 +323,14 @@ def train_gbt_histogram(spark: SparkSession, data_dir: str, n_trees: int = 500,
     """Boosted trees without sampling, at most 255 bins per feature, early stopping on big data.
 
     With more than ``early_stop_rows`` training rows a repeatable tenth of
-    them (by hash of ``txn_id``) is held back to stop boosting when its loss
-    stops falling; ``n_rounds`` is the number of trees kept.
+    them (by hash of ``txn_id``) is held back, and boosting stops when its average precision
+    stops rising; ``n_rounds`` is the number of trees kept.
     """
     folder = model_dir or training_dir(spark, data_dir, "gbt_histogram", n_trees=n_trees, seed=seed,
-                                       early_stop_rows=early_stop_rows)
+                                       early_stop_rows=early_stop_rows, features=GBT_NUMERIC, **UNSAMPLED)
     table = _gbt_rows(spark, data_dir, folder, with_check=True)
-    train = table.filter(F.col("split") == "train")
-    big = train.count() > early_stop_rows
-    pipeline = gbt_pipeline(n_trees, False, seed, validation_col="_check" if big else None)
-    model = fit_or_resume(pipeline, train, f"{folder}/model")
+    big = table.filter(F.col("split") == "train").count() > early_stop_rows
+    model = boosted_model(table, folder, n_trees, seed, UNSAMPLED, early_stop=big)
     return _gbt_report(spark, table, model, with_rounds=True)
 
 
@@ -386,10 +353,7 @@ def chrono_gbt_train_eval(spark: SparkSession, data_dir: str, min_precision: flo
     validation PR curve and the per-class test report go under ``out_dir``.
     """
     out_dir = out_dir or run_dir(spark, "chrono_gbt_train_eval")
-    folder = training_dir(spark, data_dir, "gbt", n_trees=n_trees, seed=seed, sampled=True)
-    table = _gbt_rows(spark, data_dir, folder)
-    model = fit_or_resume(gbt_pipeline(n_trees, True, seed), table.filter(F.col("split") == "train"),
-                          f"{folder}/model")
+    table, model = sampled_trees(spark, data_dir, n_trees, seed)
     scored = positive_score(model.transform(table.filter(F.col("split").isin("val", "test"))))
     scored = scored.select("txn_id", "split", "label", "score")
     scored.write.mode("overwrite").parquet(f"{out_dir}/scores")
@@ -505,7 +469,7 @@ def score_with_bundle(spark: SparkSession, path: str, rows: DataFrame, keep=())
 def trained_bundle(spark: SparkSession, data_dir: str, seed: int = 42) -> str:
     """Folder of the bundle that :func:`train_and_select_model` saved for the card table; trained first if absent."""
     folder = training_dir(spark, data_dir, "card_model", table="card_rows", seed=seed)
-    if not _exists(spark, f"{folder}/bundle/meta"):
+    if not exists(spark, f"{folder}/bundle/meta"):
         publish(spark, lambda path: train_and_select_model(spark, data_dir, seed, out_dir=path), folder)
     return f"{folder}/bundle"
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -69,3 +72,38 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system, local or shared."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
+def publish(spark: SparkSession, write, final: str) -> None:
+    """Write a folder under a private name, then rename it to ``final`` in one step.
+
+    Jobs that share a folder (the same model trained by two jobs at once)
+    never see a half-written one: the first rename wins, and a job that loses
+    the race removes only the private folder it wrote itself.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    private = f"{final}.part-{uuid.uuid4().hex[:12]}"
+    write(private)
+    src, dst = jvm.org.apache.hadoop.fs.Path(private), jvm.org.apache.hadoop.fs.Path(final)
+    fs = src.getFileSystem(conf)
+    if fs.exists(dst) or not fs.rename(src, dst):
+        fs.delete(src, True)
+
+
+def side_by_side(spark: SparkSession, job: Callable, items: Iterable, parallelism: int = 4) -> list:
+    """``job`` of each item, several at a time.
+
+    Small iterative fits leave most of a cluster idle, so independent ones run from
+    threads of the driver program; each submits its own Spark jobs.
+    """
+    with ThreadPool(parallelism) as pool:
+        return pool.map(inheritable_thread_target(spark)(job), list(items), chunksize=1)

@@ -90,18 +90,6 @@ def test_logistic_matches_newton_solution(spark, data_root):
         assert got[name] == pytest.approx(w, rel=1e-4, abs=1e-6), name
 
 
-def test_gbt_model_reloads_and_rescores_identically(spark, data_root, tmp_path_factory):
-    d = os.path.join(data_root, "sf0.001")
-    table = models.gbt_training_rows(clean_transactions(read_table(spark, d, "txn_events")))
-    train = table.filter(F.col("split") == "train")
-    path = str(tmp_path_factory.mktemp("gbt") / "model")
-    model = models.fit_or_resume(models.gbt_pipeline(n_trees=3), train, path)
-    again = PipelineModel.load(path)
-    a = models.positive_score(model.transform(table)).select("txn_id", "score")
-    b = models.positive_score(again.transform(table)).select("txn_id", F.col("score").alias("s2"))
-    assert a.join(b, "txn_id").filter(F.col("score") != F.col("s2")).count() == 0
-
-
 def test_mlp_job_reports_held_out_sizes(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     r = models.train_mlp(spark, d, max_iter=4).first()
@@ -132,16 +120,6 @@ def test_saved_bundle_scores_identically(spark, data_root, tmp_path):
     assert joined.filter((loaded["score"] >= 0.7).cast("int") != loaded["pred"]).count() == 0
 
 
-def test_histogram_boosting_stops_early_on_larger_data(spark, data_root, tmp_path):
-    d = os.path.join(data_root, "sf0.1")
-    r = models.train_gbt_histogram(spark, d, n_trees=6, model_dir=str(tmp_path / "hist")).first()
-    assert 1 <= r["n_rounds"] <= 6
-    assert r["n_train"] > 10_000
-    assert r["n_train"] + r["n_val"] + r["n_test"] == clean_transactions(read_table(spark, d, "txn_events")).count()
-    for ap in (r["val_ap"], r["test_ap"]):
-        assert ap is None or 0.0 <= ap <= 1.0
-
-
 def test_chrono_run_with_precision_floor(spark, data_root, tmp_path):
     d = os.path.join(data_root, "sf0.01")
     r = models.chrono_gbt_train_eval(spark, d, min_precision=0.5, n_trees=3, out_dir=str(tmp_path / "chrono")).first()
