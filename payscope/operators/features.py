@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,12 +52,16 @@ def scaler_stats(df: DataFrame, features: Sequence[str]) -> DataFrame:
 def category_slots(train: DataFrame, column: str) -> DataFrame:
     """Vocabulary of a category column: distinct non-null training values in code-point order.
 
-    Returns ``(value, slot)``.  The vocabulary is one slot per category of a
-    one-hot block, so it is small by construction; numbering it is a window
-    over that small table.
+    Returns ``(value, slot)``.  The values are sorted over many tasks; each task numbers its own range
+    on from the number of values in the ranges before it.
     """
     vocab = train.select(F.col(column).alias("value")).filter(F.col("value").isNotNull()).distinct()
-    return vocab.select("value", (F.row_number().over(Window.orderBy("value")) - 1).cast("int").alias("slot"))
+    ranges = materialize(vocab.repartitionByRange("value").withColumn("_range", F.spark_partition_id()))
+    sizes = sorted(ranges.groupBy("_range").count().collect())  # one row per task
+    before = list(itertools.accumulate((n for _, n in sizes), initial=0))
+    starts = train.sparkSession.createDataFrame([(r, at) for (r, _), at in zip(sizes, before)], "_range int, _before long")
+    place = F.row_number().over(Window.partitionBy("_range").orderBy("value")) - 1
+    return ranges.join(F.broadcast(starts), "_range").select("value", (F.col("_before") + place).cast("int").alias("slot"))
 
 
 def one_hot_slots(rows: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,7 +84,7 @@ def gbt_feature_table(
     is the exact median amount of training rows, so nothing from validation or
     test leaks into the features.
     """
-    split = materialize(chrono_split(txns, train_frac, val_frac, stats_from=stats_from))
+    split = materialize(chrono_split(txns, train_frac, val_frac))
     med = median_value(split.filter(F.col("split") == "train"), "amount", "_fill")
     staged = split.crossJoin(F.broadcast(med))
     feats = user_prior_avg(staged, fill_value=F.col("_fill"), stats_from=split)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscope.functions.columns import MONEY, money, ratio_or
+from payscope.functions.columns import MONEY, money, money_sum, ratio_or
 from payscope.operators.ordering import DEFAULT_ROWS_PER_BUCKET, join_on_keys, running_totals
 from payscope.operators.quantiles import exact_quantiles
 
@@ -210,6 +210,15 @@ def cumulative_overlay(
     return amt.unionByName(frauds)
 
 
+def amount_by_hour(cards: DataFrame) -> DataFrame:
+    """Rows, amount, frauds and fraud amount of each elapsed hour since the first transaction."""
+    fraud = F.col("Class") == 1
+    return cards.groupBy(F.floor(F.col("Time") / 3600).cast("int").alias("elapsed_hour")).agg(
+        F.count("*").alias("n"), money_sum("Amount").alias("amount"), F.count_if(fraud).alias("fraud_cnt"),
+        F.coalesce(money_sum(F.when(fraud, F.col("Amount"))), F.lit(0.0)).alias("fraud_amount"),
+    )
+
+
 def head_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     """First ``n`` rows in ``order_by`` order (a top-k, not a full sort)."""
     return df.orderBy(*order_by).limit(n)
@@ -303,3 +312,9 @@ def correlation_matrix_sql(columns: Sequence[str]) -> str:
                 f"THEN {r} END AS r FROM card_rows"
             )
     return "\nUNION ALL\n".join(parts)
+
+CARD_AMOUNT_BY_HOUR_SQL = """
+SELECT CAST(floor(Time / 3600) AS INTEGER) AS elapsed_hour, count(*) AS n, sum(Amount) AS amount,
+       count(*) FILTER (Class = 1) AS fraud_cnt, coalesce(sum(Amount) FILTER (Class = 1), 0) AS fraud_amount
+FROM card_rows GROUP BY 1
+"""

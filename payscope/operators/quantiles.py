@@ -12,9 +12,9 @@ large amounts of a money column over their own buckets.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.operators.ordering import DEFAULT_ROWS_PER_BUCKET, join_on_keys, running_totals
@@ -69,6 +69,42 @@ def exact_quantiles(
     return picked.select(*groups, F.col("_n").cast("long").alias("_n"), *cols)
 
 
+def order_statistics(df: DataFrame, ranks: Mapping[str, Sequence[int]], accuracy: int = 10_000) -> dict[str, list[tuple]]:
+    """The exact values at the given places of each column, with the number of smaller values before each.
+
+    Places count from 0 in ascending order; NULL is left out, and columns share one type.  A sketch first narrows
+    every place to a small share of the values, then one pass counts what lies
+    below and ranks what lies inside, so no column is sorted as a whole.
+    """
+    columns = [c for c in ranks if len(ranks[c])]
+    if not columns:
+        return {c: [] for c in ranks}
+    sizes = df.agg(*[F.count(c).alias(c) for c in columns]).first()
+
+    def near(column: str, rank: int) -> list[float]:
+        return [min(1.0, max(0.0, (rank + 0.5) / sizes[column] + d / accuracy)) for d in (-2, 2)]
+
+    sketch = df.agg(*[F.percentile_approx(c, [p for r in ranks[c] for p in near(c, r)], accuracy).alias(c) for c in columns]).first()
+    ranges = [(c, i, int(r), sketch[c][2 * i], sketch[c][2 * i + 1]) for c in columns for i, r in enumerate(ranks[c])]
+    kind = df.select(columns).unpivot([], columns, "_column", "_value").schema["_value"].dataType.simpleString()
+    values = df.unpivot([], columns, "_column", "_value").filter(F.col("_value").isNotNull())
+
+    def ranked(wanted: list[tuple]) -> dict:
+        bounds = df.sparkSession.createDataFrame(wanted, f"_column string, _i int, _rank long, _low {kind}, _high {kind}")
+        inside = F.when(F.col("_low").isNull() | (F.col("_value") >= F.col("_low")), F.col("_value"))
+        upto = F.col("_high").isNull() | (F.col("_value") <= F.col("_high"))
+        counts = values.join(F.broadcast(bounds), "_column").filter(upto).groupBy("_column", "_i", "_rank", inside.alias("_value")).agg(F.count("*").alias("_n"))
+        running = F.sum("_n").over(Window.partitionBy("_column", "_i").orderBy(F.asc_nulls_first("_value")))  # what lies below comes first
+        found = counts.withColumn("_upto", running).filter((F.col("_upto") > F.col("_rank")) & (F.col("_upto") - F.col("_n") <= F.col("_rank")))
+        return {(r["_column"], r["_i"]): (r["_value"], r["_upto"] - r["_n"]) for r in found.collect() if r["_value"] is not None}
+
+    found = ranked(ranges)
+    missed = [(c, i, r, None, None) for c, i, r, _, _ in ranges if (c, i) not in found]
+    if missed:  # the sketch rounds whole numbers beyond 2**53: rank all values instead
+        found |= ranked(missed)
+    return {c: [found[c, i] for i in range(len(ranks[c]))] for c in ranks}
+
+
 def median_value(df: DataFrame, value: str, name: str = "median") -> DataFrame:
     """One row: the exact median of ``value`` (mean of the middle pair when the count is even)."""
     return exact_quantiles(df, value, [0.5], [name]).select(name)

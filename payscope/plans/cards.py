@@ -83,6 +83,10 @@ def cumulative_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.cumulative_overlay(_cards(spark, data_dir))
 
 
+def card_amount_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.amount_by_hour(_cards(spark, data_dir))
+
+
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _balanced(_cards(spark, data_dir))
 

@@ -148,7 +148,7 @@ def chrono_split(spark: SparkSession, data_dir: str, train_frac: float = 0.6, va
     from payscope.operators.splits import chrono_split as split
 
     feed = _feed(spark, data_dir)
-    rows = split(clean_transactions(feed).select("txn_id", "ts"), train_frac, val_frac, stats_from=feed)
+    rows = split(clean_transactions(feed).select("txn_id", "ts"), train_frac, val_frac)
     return rows.select("txn_id", "ts", "split")
 
 
@@ -157,7 +157,7 @@ def positive_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     from payscope.operators.splits import chrono_split as split
 
     feed = _feed(spark, data_dir)
-    rows = split(clean_transactions(feed).select("txn_id", "ts", "is_fraud"), stats_from=feed)
+    rows = split(clean_transactions(feed).select("txn_id", "ts", "is_fraud"))
     return positive_weight(rows.filter(F.col("split") == "train"))
 
 
@@ -173,7 +173,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     from payscope.operators.splits import chrono_split as split
 
     feed = _feed(spark, data_dir)
-    rows = split(clean_transactions(feed).select("txn_id", "ts", "device", "country"), stats_from=feed)
+    rows = split(clean_transactions(feed).select("txn_id", "ts", "device", "country"))
     out = one_hot_slots(rows, rows.filter(F.col("split") == "train"), ["device", "country"])
     return out.select("txn_id", "device_slot", "country_slot", "n_device_slots", "n_country_slots")
 

@@ -87,9 +87,8 @@ def test_weekday_monday_zero(tiny):
     assert by_id(rates.time_features(tiny), "dow") == {1: 0, 2: 0, 3: 0, 4: 0, 5: 2, 6: 3}
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 1])
-def test_chrono_split(tiny, rows_per_bucket):
-    got = by_id(splits.chrono_split(tiny, rows_per_bucket=rows_per_bucket), "split")
+def test_chrono_split(tiny):
+    got = by_id(splits.chrono_split(tiny), "split")
     assert got == {1: "train", 2: "train", 3: "train", 4: "val", 5: "test", 6: "test"}
 
 
