@@ -6,14 +6,9 @@ generation; none calls Python per row.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fixed origin for turning a timestamp without time zone into a number.
-EPOCH = _dt.datetime(1970, 1, 1)
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -26,13 +21,19 @@ def nan_to_null(c) -> Column:
 
 
 def epoch_micros(c) -> Column:
-    """Microseconds since 1970-01-01 of a timestamp without time zone, never shifted."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), _col(c))
+    """Microseconds since 1970-01-01 of a timestamp without time zone.
+
+    Put together from calendar parts: Spark's differences of timestamps go through the session's
+    time zone, where a change of the clocks would shift them.
+    """
+    t = _col(c)
+    minutes = (F.unix_date(F.to_date(t)).cast("long") * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
 
 
 def seconds_between(start, end) -> Column:
     """``end - start`` in seconds, keeping the microsecond fraction."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / F.lit(1_000_000.0)
+    return (epoch_micros(end) - epoch_micros(start)).cast("double") / F.lit(1_000_000.0)
 
 
 def day_of(c) -> Column:

@@ -122,7 +122,7 @@ def _sessions(
         "_break_in",
         F.when(
             F.col("_lag_in").isNotNull()
-            & (F.timestamp_diff("MICROSECOND", F.col("_lag_in"), F.col("ts")) > gap_us),
+            & (epoch_micros("ts") - epoch_micros("_lag_in") > gap_us),
             1,
         ).otherwise(0),
     )
@@ -140,7 +140,7 @@ def _sessions(
         "_first_starts",
         F.when(
             F.col("_carry_ts").isNull()
-            | (F.timestamp_diff("MICROSECOND", F.col("_carry_ts"), F.col("_first_ts")) > gap_us),
+            | (epoch_micros("_first_ts") - epoch_micros("_carry_ts") > gap_us),
             1,
         ).otherwise(0),
     )
