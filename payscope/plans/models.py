@@ -380,11 +380,11 @@ def chrono_gbt_train_eval(spark: SparkSession, data_dir: str, min_precision: flo
 CARD_MODELS = ("logreg", "mlp")
 
 
-def fit_card_model(kind: str, train: DataFrame, n_features: int, seed: int = 42, mlp_max_iter: int = 30):
-    """Fit one candidate on ``features``, ``label`` and ``_h``: class-balanced logistic regression or the network."""
+def fit_card_model(kind: str, train: DataFrame, n_features: int, seed: int = 42, mlp_max_iter: int = 30, balanced: bool = True):
+    """Fit one candidate on ``features``, ``label`` and ``_h``: logistic regression, class-balanced by default, or the network."""
     if kind == "mlp":
         return fit_mlp_early_stopping(train, n_features, max_iter=mlp_max_iter, seed=seed)
-    weighted = balanced_weight_column(train)
+    weighted = balanced_weight_column(train) if balanced else train.withColumn("w", F.lit(1.0))
     return logistic_regression(weighted.agg(F.sum("w")).first()[0]).fit(weighted)
 
 

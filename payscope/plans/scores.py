@@ -6,6 +6,7 @@ Each (model, txn_id) counts once and rows without a score are left out
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,3 +164,26 @@ def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("ap").isNull().asc(), F.round("ap", 12).desc(), (F.col("model") == "logreg").desc(), F.col("model").asc()
     )
     return ranked.limit(1).select("model", F.col("ap").alias("val_ap"))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validation and test scores with the fraud probability that validation rows show for them.
+
+    Per model, isotonic regression finds the rising function of the score closest to the validation labels; it
+    runs straight between neighbouring scores.  Each calibration is saved as ``<out_dir>/<model>``.  A
+    model without validation rows gets no probability.
+    """
+    out_dir = out_dir or run_dir(spark, "calibrate_scores")
+    scored = _scored(spark, data_dir).filter(F.col("split").isin("val", "test"))
+    val = scored.filter(F.col("split") == "val")
+    points = val.groupBy("model", "score").agg(F.avg("label").alias("share"), F.count("*").cast("double").alias("rows")).persist()
+    fitted = scored.withColumn("probability", F.lit(None).cast("double")).limit(0)
+    names = [r[0] for r in points.select("model").distinct().collect()]
+    for name in names:
+        mine = points.filter(F.col("model") == name)
+        model = IsotonicRegression(featuresCol="score", labelCol="share", weightCol="rows", predictionCol="probability").fit(mine)
+        model.write().overwrite().save(f"{out_dir}/{name}")
+        fitted = fitted.unionByName(model.transform(scored.filter(F.col("model") == name)))
+    points.unpersist()
+    rest = scored.filter(~F.col("model").isin(names)).withColumn("probability", F.lit(None).cast("double"))
+    return fitted.unionByName(rest).select("model", "txn_id", "split", "label", "score", "probability")

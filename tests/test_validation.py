@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payscope.operators.splits import balanced_folds
-from payscope.plans import validation
+from payscope.plans import cards, scores, validation
 from payscope.sources.tables import read_table
 
 
@@ -66,3 +66,55 @@ def test_later_weeks_never_change_an_earlier_result(spark, data_root, tmp_path):
     assert a[0][:4] == b[0][:4] and a[0][4:] == pytest.approx(b[0][4:], abs=1e-12)
     assert a[1].n_fraud != b[1].n_fraud
     assert a[0].ap > a[0].n_fraud / a[0].n_test
+
+
+def test_only_training_rows_are_resampled(spark, data_root, tmp_path):
+    d = f"{data_root}/sf0.1"
+    rows = validation.compare_imbalance_methods(spark, d, mlp_max_iter=6, out_dir=str(tmp_path / "out")).collect()
+    size = {(r.split, r.Class): r.n for r in cards.stratified_split(spark, d).collect()}
+    neg, pos, test = size["train", 0], size["train", 1], size["test", 1] / (size["test", 0] + size["test", 1])
+    want = {"none": (neg, pos), "weights": (neg, pos), "undersample": (pos, pos), "oversample": (neg, neg)}
+    assert sorted((r.model, r.method) for r in rows) == sorted([("logreg", m) for m in want] + [("mlp", m) for m in want if m != "weights"])
+    assert all((r.n_neg, r.n_pos) == want[r.method] for r in rows)
+    assert all(r.test_ap > 2 * test for r in rows if r.model == "logreg")
+    (chosen,) = [r for r in rows if r.chosen]
+    assert chosen.val_ap == max(r.val_ap for r in rows)
+
+
+def test_bundles_that_cannot_score_do_not_stop_the_others(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    rows = {r.bundle_id: r for r in validation.compare_saved_bundles(spark, d).collect()}
+    labelled = cards.parse_feed(spark, d).filter("Class IS NOT NULL")
+    frauds = labelled.filter("Class = 1").count()
+    assert set(rows) == {r.bundle_id for r in read_table(spark, d, "model_bundles").collect()}
+    assert {"scored", "missing_columns", "unscorable"} == {r.status for r in rows.values()}
+    for r in rows.values():
+        if r.status == "scored":
+            assert (r.n, r.n_fraud, r.fn + r.tp, r.tn + r.fp) == (labelled.count(), frauds, frauds, r.n - frauds)
+        else:
+            assert [*r][2:] == [None] * 9 + [False]
+    areas = [r.ap for r in rows.values() if r.ap is not None]
+    assert [r.ap for r in rows.values() if r.serve] == ([max(areas)] if areas else [])
+
+
+def isotonic(points):
+    """Pools neighbouring scores until their shares of frauds rise; the share of each score."""
+    pools = []
+    for score in sorted({s for s, _ in points}):
+        labels = [label for s, label in points if s == score]
+        pools.append([sum(labels), len(labels), [score]])
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
+            frauds, n, found = pools.pop()
+            pools[-1] = [pools[-1][0] + frauds, pools[-1][1] + n, pools[-1][2] + found]
+    return {s: frauds / n for frauds, n, found in pools for s in found}
+
+
+def test_calibrated_scores_match_pooling_and_add_up_to_the_frauds(spark, data_root, tmp_path):
+    rows = scores.calibrate_scores(spark, f"{data_root}/sf0.01", str(tmp_path / "calibration")).collect()
+    for model in {r.model for r in rows}:
+        mine = sorted((r.score, r.label, r.split, r.probability) for r in rows if r.model == model)
+        val = [(s, label) for s, label, split, _ in mine if split == "val"]
+        want = isotonic(val)
+        assert all(p == pytest.approx(want[s], abs=1e-9) for s, _, split, p in mine if split == "val")
+        assert sum(p for _, _, split, p in mine if split == "val") == pytest.approx(sum(label for _, label in val))
+        assert all(a[3] <= b[3] + 1e-12 for a, b in zip(mine, mine[1:], strict=False))
