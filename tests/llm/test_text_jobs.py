@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import unicodedata
 import zlib
 
@@ -200,6 +201,35 @@ def test_page_text_outside_and_inside_article_tags():
     assert html.main_text("<article><h1>見出し</h1><p>" + "本文です。" * 50 + "</p></article><footer>x</footer>") == "見出し\n" + "本文です。" * 50
 
 
+PROSE = ["It was the first of the days on which they had to go to the town, and she was with them all.", "There is not a word of it that he has from her, as they say in the village by the sea."]
+BODY = f"<h1>On the way</h1><p>{PROSE[0]}</p><p>{PROSE[1]}</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="content has-sidebar">{BODY}<div class="sidebar"><p>{PROSE[1]}</p></div></div>',
+        f'<div class="no-sidebar">{BODY}</div>',
+        f'<div class="page sidebar-left">{BODY}</div>',
+        f'<form action="/page.aspx"><div>{BODY}</div></form>',
+        f'<article><header class="entry-header"><h1>On the way</h1></header><p>{PROSE[0]}</p><p>{PROSE[1]}</p></article>',
+        f"<article>{BODY.replace('</h1>', '</h1><button>', 1)}</article>",
+        f"<script src=https://x.example/>var code = 'and that is not of the text'</script>{BODY}",
+        f'<div>{BODY}</div><div class="comments"><h1>Replies</h1>{"<p>" + PROSE[0] + "</p>" * 9}</div>',
+    ],
+)
+def test_page_text_never_loses_an_article(page):
+    assert html.main_text(f"<html><body>{page}</body></html>") == "\n".join(["On the way", *PROSE])
+
+
+def test_page_text_of_formulas_and_unclosed_tags():
+    assert html.main_text(f"<article><p>{PROSE[0]} <math><mi>a</mi><mo>=</mo><mn>2</mn></math></p></article>") == f"{PROSE[0]} a=2"
+    for tag in ("<b>", "<a href=x>", "<div class=menu>", "<button>", "</i>", "<b></i>"):
+        started = time.monotonic()
+        html.main_text(tag * 100_000 + PROSE[0])
+        assert time.monotonic() - started < 10
+
+
 def test_archive_records_round_trip(spark):
     block = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-A: b\r\n\r\n<p>One &amp; two</p><p>three</p>".encode()
     schema = "record_id string, target_uri string, warc_date string, payload_digest string, block_digest string, block binary"
