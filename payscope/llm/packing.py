@@ -56,7 +56,8 @@ class WordTokenizer:
         self.ends[[i for word, i in self.model.get_vocab().items() if word.endswith("</w>")]] = True
         self.words: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
-        self.joins: dict[str, bool] = {}
+        self.seen: set[str] = set()
+        self.joins: set[str] = set()
         self.marks = {m: self._ids(m.decode()) for m in (b",", b".")}
 
     def _ids(self, text: str) -> bytes:
@@ -64,10 +65,11 @@ class WordTokenizer:
 
     def _joining(self, texts: list[str]) -> list[bool]:
         """Whether each text is made of letters that stay one word with their neighbours."""
-        letters = {c for t in texts if not t.isascii() for c in t} - self.joins.keys()
+        letters = set().union(*(t for t in texts if not t.isascii())).difference(self.seen)
         between = self.model.encode_batch_fast([f"a{c}a" for c in letters], add_special_tokens=False)
-        self.joins.update((c, c.isalpha() and self.ends[got.ids].sum() == 1) for c, got in zip(letters, between, strict=True))
-        return [t.isalpha() and (t.isascii() or all(self.joins[c] for c in t)) for t in texts]
+        self.seen |= letters
+        self.joins.update(c for c, got in zip(letters, between, strict=True) if c.isalpha() and self.ends[got.ids].sum() == 1)
+        return [t.isalpha() and (t.isascii() or self.joins.issuperset(t)) for t in texts]
 
     def _learn(self, words: list[bytes]) -> None:
         bare = {w: w[:-1] if w[-1:] in self.marks and w[:-1] else w for w in words}
@@ -84,20 +86,20 @@ class WordTokenizer:
             self.words[text.encode()] = np.array(got.ids, "<u4").tobytes()
         for word, stem in bare.items():
             if word != stem:  # a mark after a joining letter is a token of its own; after anything else it may join it
-                joined = stem[-1:].isalpha() or self.joins.get(stem.decode()[-1], False)
+                joined = stem[-1:].isalpha() or stem.decode()[-1] in self.joins
                 self.words[word] = self.words[stem] + self.marks[word[-1:]] if joined else self._ids(word.decode())
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").encode().lower().split() for t in texts]
         if len(self.words) > _CACHED_WORDS:
             self.words, self.older = {}, self.words
-        new = {w for words in split for w in words} - self.words.keys()
-        known = new & self.older.keys()
-        self.words.update((w, self.older[w]) for w in known)
+        new = set().union(*split).difference(self.words)
+        known = new.intersection(self.older)
+        self.words.update(zip(known, map(self.older.__getitem__, known), strict=True))
         new -= known
         if new:
             self._learn(list(new))
-        return [b"".join([self.words[w] for w in words]) for words in split]
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 @cache
