@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payscope.llm.vectors import QUERY_BLOCK, SHARD_ROWS, hashed_sample, matrix, parts, search_in_blocks, whole
+from payscope.llm.vectors import QUERY_BLOCK, SHARD_ROWS, hashed_sample, matrix, parts, search_in_blocks, whole, whole_part
 from payscope.session import materialize
 from payscope.sources.tables import read_table
 
@@ -197,11 +197,6 @@ def share(score: np.ndarray, per_cent: int) -> np.ndarray:
     return score // 100 * per_cent + score % 100 * per_cent // 100
 
 
-def whole_part(x: Column) -> Column:
-    """``x`` rounded down, as a double; from 2**52 on, every double is whole."""
-    return F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x)
-
-
 def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hard negatives for every hundredth embedding.
 

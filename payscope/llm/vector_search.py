@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payscope.llm.vectors import whole_part
 from payscope.sources.tables import read_table
 
 SEGMENTS = (4, 16, 32)
@@ -51,10 +52,24 @@ def products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.n
     return np.einsum("ij,ij->i", a[i], b[j])
 
 
+def whole_products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Exact products of vectors of whole numbers; one beyond a long becomes its limit.
+
+    Floating point is exact below 2**53, which the norms tell; the few larger pairs are multiplied as Python integers.
+    """
+    score = products(a, b, i, j)
+    large = np.linalg.norm(a, axis=1)[i] * np.linalg.norm(b, axis=1)[j] >= 2.0**53
+    exact = np.where(large, 0, score).astype(np.int64)
+    for k in np.flatnonzero(large):
+        total = sum(int(p) * int(q) for p, q in zip(a[i[k]], b[j[k]], strict=True))
+        exact[k] = min(max(total, 1 - 2**63), 2**63 - 1)
+    return exact
+
+
 def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` rows with the largest inner product for each query, as (query index, id, score).
 
-    The vectors hold integers as doubles, so products are exact below 2**53; a row with the query's own id is left out; ties go to the
+    The vectors hold integers as doubles; a row with the query's own id is left out; ties go to the
     smaller id.
     """
     order = np.argsort(-(rows**2).sum(axis=1), kind="stable")  # large products early make sharp limits
@@ -76,7 +91,7 @@ def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ro
                 i, j = i[keep], j[keep]
             keep = own[i] != ids[b + j]
             i, j = i[keep], j[keep]
-            score = products(q, rows[b : b + _ROWS], i, j).astype(np.int64)
+            score = whole_products(q, rows[b : b + _ROWS], i, j)
             keep = score >= limit[i]
             i, new, score = (np.concatenate(x) for x in zip(best, (i[keep], ids[b + j[keep]], score[keep]), strict=True))
             sort = np.lexsort((new, -score, i))
@@ -92,8 +107,8 @@ def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ro
 def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query row.
 
-    ``vectors`` has ``vec_id`` and ``vector`` (arrays of 32-bit integers of one
-    length); ``is_query`` is a condition on them.  Rows with a null id or vector
+    ``vectors`` has ``vec_id`` and ``vector`` (arrays of whole numbers of one
+    length, as doubles); ``is_query`` is a condition on them.  Rows with a null id or vector
     take no part; rows that repeat an id count once each as candidates, and once
     as a query.  Returns query_id, rank, vec_id, score.
     """
@@ -133,5 +148,5 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = read_table(spark, data_dir, "embeddings")
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = rows.filter(whole).select("vec_id", F.transform("embedding", lambda x: F.floor(F.lit(64.0) * x.cast("double")).cast("int")).alias("vector"))
+    vectors = rows.filter(whole).select("vec_id", F.transform("embedding", lambda x: whole_part(F.lit(64.0) * x.cast("double"))).alias("vector"))
     return top_products(vectors, F.col("vec_id") % 20 == 0)

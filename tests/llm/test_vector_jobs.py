@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from payscope.llm import hard_negatives, partition_search, vectors, whitening
+from payscope.llm import hard_negatives, partition_search, vector_search, vectors, whitening
 from payscope.sources.tables import read_table
 
 ODD = [None, [], [1.0, None, 2.0], [float("nan"), 1.0, 1.0], [float("inf"), 0.0, 1.0]]
@@ -191,3 +191,17 @@ def test_share_of_a_score_rounds_down():
 @pytest.mark.parametrize("job", [whitening.embedding_components, partition_search.near_embeddings, hard_negatives.embedding_negatives])
 def test_irregular_embeddings(spark, data_root, job):
     assert job(spark, f"{data_root}/odd").count() > 0
+
+
+def test_exact_search_with_very_large_components(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((60, 4)).astype(np.float32)
+    x[7], x[20, 1], x[33, 2] = 1e9, -3e9, 2e18
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(str(tmp_path / "embeddings.parquet"))
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.embedding_neighbours(spark, str(tmp_path)).collect()}
+    whole = [[int(np.floor(64 * float(c))) for c in v] for v in x]
+    for q in (0, 20, 40):
+        score = {i: max(min(sum(a * b for a, b in zip(whole[q], v, strict=True)), 2**63 - 1), 1 - 2**63) for i, v in enumerate(whole) if i != q}
+        ranked = sorted(score.items(), key=lambda item: (-item[1], item[0]))[:20]
+        assert [got[q, k + 1] for k in range(20)] == ranked
