@@ -10,8 +10,9 @@ are then compared with the most central member of that bucket, the one whose
 sketches the most documents share, which joins most groups at one comparison
 per member.  Two members of a bucket can be alike without being like its
 centre, so afterwards every pair that shares a sketch and is still in two groups
-is looked at: large buckets are cut into tiles for that, and a pair's texts are
-compared unless fingerprints of all their shingles show that they differ too much.
+is looked at: large buckets are cut into tiles for that, which hold the shingles of
+their members.  A pair is aligned there unless fingerprints of all its shingles show
+that it differs too much, or other links have joined its groups in the meantime.
 A link needs a similarity of at least 0.8: shingles matched by an alignment within
 a diagonal band, over all shingles of the two texts.
 """
@@ -39,8 +40,8 @@ SIMILARITY = 0.8
 PRINT = 512
 #: Four standard deviations below the similarity that a link needs.
 _MAYBE = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / PRINT) ** 0.5
-#: Larger buckets are looked at in tiles, pairs of parts of about this many members.
-_TILE = 1024
+#: Larger buckets are looked at in tiles, pairs of parts whose members have about this many shingles.
+_TILE = 1 << 19
 _ODD = (np.random.default_rng(11).integers(0, 2**63, SKETCHES, np.uint64) << np.uint64(1)) | np.uint64(1)
 
 
@@ -177,40 +178,87 @@ def centre_pairs(members: DataFrame) -> DataFrame:
     return own.groupBy("a").agg(F.collect_set("b").alias("found")).select("a", F.explode("found").alias("b")).filter("a <> b")
 
 
-def open_pairs(texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` that share a sketch, lie in two groups and may be similar enough, each once."""
+def sequences(texts: DataFrame) -> DataFrame:
+    """Each ``doc_id`` as ``a`` with ``shingles``, the hashes of its text in order as 8-byte integers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, at = shingles(*text_bytes(batch["text"]))
+            packed = [hashes[x:y].tobytes() for x, y in zip(at[:-1], at[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], ["a", "shingles"])
+
+    return texts.select("doc_id", "text").mapInArrow(run, f"a {texts.schema['doc_id'].dataType.simpleString()}, shingles binary")
+
+
+def bucket_tiles(members: DataFrame, room: int) -> DataFrame:
+    """Where the members of buckets that span several groups meet: ``a``, ``key``, ``own``, ``low``, ``high``.
+
+    ``members`` holds ``key``, ``a``, its group ``part`` and its ``size``.  A
+    bucket whose sizes exceed ``room`` is cut into parts, and each tile
+    holds two of them.  Members of its largest group need not meet each other,
+    so they are only dealt against the parts of all the others: one straggler
+    beside a million members adds a row for each part, not a copy of the bucket.
+    """
+    of_group = members.groupBy("key", "part").agg(F.sum("size").alias("held"))
+    buckets = of_group.groupBy("key").agg(F.sum("held").alias("held"), F.max(F.struct("held", "part")).alias("top"), F.count("*").alias("groups")).filter("groups > 1")
+    # A small bucket is a single tile.
+    cuts = buckets.select(
+        "key", F.col("top.part").alias("home"), F.expr(f"IF(held <= {room}, 0, ceil(top.held / {room}))").alias("inner"),
+        F.expr(f"IF(held <= {room}, 1, ceil((held - top.held) / {room}))").alias("outer"),
+    )
+    dealt = members.join(cuts, "key").withColumn("inside", F.expr("inner > 0 AND part = home")).withColumn(
+        "own", F.expr("IF(inside, pmod(xxhash64(a), inner), inner + pmod(xxhash64(a), outer))")
+    )
+    tile = F.expr("transform(sequence(IF(inside, inner, 0), inner + outer - 1), c -> struct(least(c, own) AS low, greatest(c, own) AS high))")
+    return dealt.select("a", "key", "own", "size", F.explode(tile).alias("tile")).select("a", "key", "own", "size", "tile.*")
+
+
+def open_links(texts: DataFrame, groups: DataFrame, aside: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join the given groups where documents of two groups share a sketch and are alike.
+
+    A tile compares the shingles of its members itself and skips pairs that an
+    earlier link of the tile has joined, so it returns fewer links than it has members.
+    """
     placed = texts.join(groups, "doc_id", "left").select(F.col("doc_id").alias("a"), F.coalesce("group_id", "doc_id").alias("part"), "keys", "size", "print")
-    members = placed.select("a", "part", F.explode("keys").alias("key"))
-    buckets = members.groupBy("key").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    cut = members.join(buckets.select("key", F.ceil(F.col("n") / _TILE).alias("cuts")), "key").withColumn("own", F.expr("pmod(xxhash64(a), cuts)"))
-    cut = materialize(cut.select("a", "key", "own", F.explode(F.expr("transform(sequence(0, cuts - 1), c -> struct(least(c, own) AS low, greatest(c, own) AS high))")).alias("tile")))
-    lots = cut.count() // (2 * _TILE) + 1
-    tiles = cut.select("a", "key", "own", "tile.*").withColumn("lot", F.expr(f"pmod(xxhash64(key, low, high), {lots})"))
+    # Short texts count for their fingerprint too, which bounds the pairs of a tile.
+    members = placed.select("a", "part", (F.col("size") + PRINT).alias("size"), F.explode("keys").alias("key"))
+    tiles = materialize(bucket_tiles(members, _TILE))
+    lots = (tiles.agg(F.sum("size")).first()[0] or 0) // _TILE + 1
+    members = placed.join(sequences(aside.join(tiles.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")), "a")
 
     def run(table: pa.Table) -> pa.Table:
         key, low, high, own, part, size = (table[c].to_numpy() for c in ("key", "low", "high", "own", "part", "size"))
         keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(-1, SKETCHES)
         prints = np.frombuffer(b"".join(table["print"].to_pylist()), np.uint8).reshape(-1, PRINT)
+        text = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        group = np.unique(part, return_inverse=True)[1]
         order = np.lexsort((own, high, low, key))
         tile = np.stack([key, low, high])[:, order]
         cuts = np.flatnonzero(np.r_[True, (tile[:, 1:] != tile[:, :-1]).any(axis=0), True])
-        found = [np.empty((2, 0), np.int64)]
+        found = []
         for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
             rows = order[begin:end]
             first = np.count_nonzero(own[rows] == low[rows[0]]) if low[rows[0]] < high[rows[0]] else 0
             for k in range(first or len(rows)):
                 x, others = rows[k], rows[first or k + 1 :]
-                y = others[(part[others] != part[x]) & (np.minimum(size[others], size[x]) >= SIMILARITY * np.maximum(size[others], size[x]))]
+                y = others[(group[others] != group[x]) & (np.minimum(size[others], size[x]) >= SIMILARITY * np.maximum(size[others], size[x]))]
                 # A pair that shares several sketches is looked at in the bucket of the first.
                 y = y[keys[x][np.argmax(keys[y] == keys[x], axis=1)] == key[x]]
-                agree = np.count_nonzero((prints[y] == prints[x]) & (prints[x] > 0), axis=1)
-                y = y[agree >= _MAYBE * np.count_nonzero(prints[y] | prints[x], axis=1)]
-                found.append(np.stack([np.full(len(y), x), y]))
-        a, b = np.concatenate(found, axis=1)
+                agree = np.count_nonzero((prints[y] == prints[x]) & (prints[x] > 0), axis=1) / np.count_nonzero(prints[y] | prints[x], axis=1)
+                y = y[np.argsort(-agree, kind="stable")][: np.count_nonzero(agree >= _MAYBE)]
+                while len(y):
+                    if alignment(text[x], text[y[0]]) >= SIMILARITY:
+                        found.append((x, y[0]))
+                        group[group == group[y[0]]] = group[x]
+                        y = y[group[y] != group[x]]
+                    else:
+                        y = y[1:]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": table["a"].take(pa.array(a)), "b": table["a"].take(pa.array(b))})
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return tiles.join(placed, "a").groupBy("lot").applyInArrow(run, f"a {kind}, b {kind}")
+    lot = F.expr(f"pmod(xxhash64(key, low, high), {lots})").alias("lot")
+    return tiles.select("a", "key", "own", "low", "high", lot).join(members, "a").groupBy("lot").applyInArrow(run, f"a {kind}, b {kind}")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -251,8 +299,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ids = members.select(F.col("a").alias("doc_id")).distinct()
     aside = materialize(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"))
     central = materialize(compared(centre_pairs(members), aside).filter("good").select("a", "b"))
-    pairs = materialize(open_pairs(texts.join(ids, "doc_id", "left_semi"), components(central)))
-    groups = components(central.union(compared(pairs, aside).filter("good").select("a", "b")))
+    groups = components(central.union(open_links(texts.join(ids, "doc_id", "left_semi"), components(central), aside)))
     first = texts.select("same", F.col("doc_id").alias("first"))
     members = found.select("doc_id", "same").join(first, "same").join(groups.withColumnRenamed("doc_id", "first"), "first", "left")
     grouped = members.select("doc_id", F.coalesce("group_id", "first").alias("group_id")).distinct()

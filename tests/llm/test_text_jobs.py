@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
 import time
 import unicodedata
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -101,12 +103,31 @@ def edited_copies():
         yield d, " ".join(text), None, None, None
 
 
-@pytest.mark.parametrize("tile", [1024, 16])
+@pytest.mark.parametrize("tile", [1 << 19, 16_000])
 def test_near_duplicates_among_edited_copies_match_all_pairs(spark, monkeypatch, tile):
     monkeypatch.setattr(near_duplicates, "_TILE", tile)
     test_near_duplicates_match_all_pairs(spark.createDataFrame(list(edited_copies()), DOCS))
 
 
+def test_members_of_two_groups_meet_in_one_tile(spark):
+    rng = random.Random(4)
+    rows = [(key, d, rng.choice([0, 0, 0, d]), rng.randint(1, 9)) for key in (1, 2, 3) for d in range(key * 20)]
+    rows += [(4, d, 0, 1) for d in range(50)] + [(5, d, int(d == 0), 1) for d in range(1000)]
+    tiles = near_duplicates.bucket_tiles(spark.createDataFrame(rows, "key long, a long, part long, size long"), 25).collect()
+    held = {}
+    for t in tiles:
+        held.setdefault((t.key, t.low, t.high), []).append(t)
+    met = Counter()
+    for (key, low, high), inside in held.items():
+        for x, y in itertools.combinations(sorted(inside, key=lambda t: t.a), 2):
+            met[key, x.a, y.a] += low == high or x.own != y.own
+    for (key, a, part, _), (other, b, far, _) in itertools.combinations(rows, 2):
+        if key == other and part != far:
+            assert met[key, a, b] == 1
+    assert not any(t.key == 4 for t in tiles)  # a single group has nothing to compare
+    assert sum(t.key == 5 for t in tiles) < 1100  # one straggler does not copy its bucket
+
+
 def test_near_duplicates_match_all_pairs(docs):
     sets = shingle_sets({r.doc_id: r.text for r in docs.collect()})
     group = {d: d for d in sets}
