@@ -299,7 +299,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ids = members.select(F.col("a").alias("doc_id")).distinct()
     aside = materialize(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"))
     central = materialize(compared(centre_pairs(members), aside).filter("good").select("a", "b"))
-    groups = components(central.union(open_links(texts.join(ids, "doc_id", "left_semi"), components(central), aside)))
+    joining = materialize(open_links(texts.join(ids, "doc_id", "left_semi"), components(central), aside))
+    groups = components(central.union(joining))
     first = texts.select("same", F.col("doc_id").alias("first"))
     members = found.select("doc_id", "same").join(first, "same").join(groups.withColumnRenamed("doc_id", "first"), "first", "left")
     grouped = members.select("doc_id", F.coalesce("group_id", "first").alias("group_id")).distinct()
