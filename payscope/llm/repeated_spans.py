@@ -280,7 +280,7 @@ def repeated_runs(blocks: DataFrame, buckets: int) -> DataFrame:
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in batch.select(["block", "ids", "offsets", "data", "flags"]).to_pylist():
                 data, offsets, ids = _opened(row)
                 anchor, _, first, last = anchors(data, offsets)
                 own, count = np.unique(anchor, return_counts=True)
@@ -332,9 +332,10 @@ def repeated_runs(blocks: DataFrame, buckets: int) -> DataFrame:
             out += [(r["block"], start[a:b].astype("<i4"), end[a:b].astype("<i4")) for r, a, b in zip(rest, cuts[:-1], cuts[1:], strict=True)]
         return pa.table({"block": pa.array([b for b, _, _ in out], pa.int64()), "starts": pa.array([s.tobytes() for _, s, _ in out], pa.binary()), "ends": pa.array([e.astype("<i4").tobytes() for _, _, e in out], pa.binary())})
 
-    listed = blocks.mapInArrow(list_anchors, "bucket long, block long, own binary")
+    listed = blocks.drop("rest").mapInArrow(list_anchors, "bucket long, block long, own binary")
     flags = listed.groupBy("bucket").applyInArrow(find_shared, "block long, bucket long, flags binary, common binary")
     by_block = flags.groupBy("block").agg(F.collect_list(F.struct("bucket", "flags", "common")).alias("flags"))
+    # With all columns, so that the blocks are shuffled once for this join and the one that cuts the texts.
     around = blocks.join(by_block, "block", "left").mapInArrow(surroundings, "bucket long, block long, anchor binary, first binary, last binary, doc binary, text binary")
     return around.groupBy("bucket").applyInArrow(settle, _RUNS)
 
@@ -346,7 +347,7 @@ def _with_runs(blocks: DataFrame) -> DataFrame:
     """Stored blocks with the ``runs`` to remove from each."""
     width = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stored = blocks.agg(F.sum(F.length("data"))).first()[0] or 0
-    runs = repeated_runs(blocks.drop("rest"), max(width, stored * 3 // BUCKET_BYTES))
+    runs = repeated_runs(blocks, max(width, stored * 3 // BUCKET_BYTES))
     by_block = runs.groupBy("block").agg(F.collect_list(F.struct("starts", "ends")).alias("runs"))
     return blocks.join(by_block, "block", "left")
 
