@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
@@ -53,6 +53,19 @@ def test_stopped_fit_goes_on_from_its_last_block(rows, tmp_path, monkeypatch):
     assert scores(resumed, rows) == pytest.approx(scores(whole, rows), abs=1e-12)
 
 
+def test_each_block_saves_only_its_own_trees(rows, tmp_path):
+    model = boosting.boost(rows, str(tmp_path), n_trees=5, depth=2, block=2)
+    saved = [GBTClassificationModel.load(f"{part}/model") for part in sorted(tmp_path.iterdir())]
+    assert [len(part.trees) for part in saved] == [2, 2, 1]
+    assert [w for part in saved for w in part.treeWeights] == model.treeWeights == [1.0, 0.05, 0.05, 0.05, 0.05]
+
+
+def test_training_rows_are_spread_over_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    partitions = {n: models.sized_for_trees(spark.range(n), n).rdd.getNumPartitions() for n in (0, 9_000, 40_000, 1_000_000)}
+    assert partitions == {0: 1, 9_000: 1, 40_000: min(4, cores), 1_000_000: max(10, cores)}
+
+
 def test_early_stopping_keeps_more_than_one_tree_and_gains_by_it(spark, data_root, tmp_path):
     table = models._gbt_rows(spark, f"{data_root}/sf0.1", str(tmp_path), with_check=True)
     found = {}
