@@ -26,9 +26,13 @@ def run_score_feed_stream(
     work_dir: str,
     bundle_id: str = "card-logreg-0001",
     files_per_batch: int | None = None,
+    bytes_per_batch: int = 64 << 20,
 ):
     """Score every valid feed line under ``source`` with a logistic bundle; quarantine the rest.
 
+    A micro-batch takes waiting files up to ``bytes_per_batch``, but at least one, so that many small files don't
+    each pay for a batch of their own.  ``files_per_batch`` limits their number instead.
+
     Fails before scoring a batch whose files' headers lack a bundle feature,
     naming every missing feature.
     """
@@ -57,6 +61,8 @@ def run_score_feed_stream(
     reader = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     query = (
         reader.parquet(source).writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", f"{work_dir}/_checkpoint")

@@ -8,6 +8,7 @@ import pytest
 
 from payscope.sources import bundles, csv_feed
 from payscope.sources.tables import CARD_COLUMNS
+from payscope.streaming import feeds
 
 HEADER = ",".join(CARD_COLUMNS)
 
@@ -201,3 +202,15 @@ def test_missing_feature_value_is_not_flagged(spark, bundle_table):
     b = bundles.load_bundle(_bundles(spark, bundle_table), "lr")
     rows = spark.createDataFrame([(float("nan"), 1.0), (None, 1.0)], "V1 double, Amount double")
     assert [r["pred"] for r in bundles.score_rows(rows, b, []).collect()] == [0, 0]
+
+
+@pytest.mark.parametrize(("limit", "batches"), [({}, 1), ({"bytes_per_batch": 1}, 6), ({"files_per_batch": 4}, 2)])
+def test_small_feed_files_share_a_batch(spark, bundle_table, tmp_path, limit, batches):
+    for i in range(6):  # made-up feed files: a header, a valid line and a broken one
+        rows = [(f"f{i}", 1, HEADER), (f"f{i}", 2, _line([i] * 30 + [0])), (f"f{i}", 3, "broken")]
+        spark.createDataFrame(rows, feeds.LINES_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/in/file={i}")
+    work = str(tmp_path / "out")
+    feeds.run_score_feed_stream(spark, f"{tmp_path}/in", _bundles(spark, bundle_table), work, "lr", **limit)
+    assert sorted((r.file_id, r.line_no) for r in feeds.scored_rows(spark, work).collect()) == [(f"f{i}", 2) for i in range(6)]
+    assert sorted((r.file_id, r.line_no) for r in feeds.quarantined_lines(spark, work).collect()) == [(f"f{i}", 3) for i in range(6)]
+    assert len(list((tmp_path / "out" / "scored").glob("batch_id=*"))) == batches
