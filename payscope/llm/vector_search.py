@@ -52,6 +52,36 @@ def products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.n
     return np.einsum("ij,ij->i", a[i], b[j])
 
 
+def rule_out(possible: np.ndarray, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> None:
+    """Clear the pairs in ``possible`` whose bound ``a[i] @ b[j]`` lies below the limit of ``i``.
+
+    The bounds are floating point; one unit of slack keeps them above any integer product.  While many
+    pairs are left, one matrix product bounds them all; listing them would take longer than the products.
+    """
+    if np.count_nonzero(possible) * 16 > possible.size:
+        bound = a @ b.T
+        bound *= 1 + 1e-9
+        possible &= bound >= limit[:, None] - 1
+    else:
+        i, j = np.nonzero(possible)
+        out = np.einsum("ij,ij->i", a[i], b[j]) * (1 + 1e-9) < limit[i] - 1
+        possible[i[out], j[out]] = False
+
+
+def keep_best(possible: np.ndarray, a: np.ndarray, b: np.ndarray, limit: np.ndarray, k: int) -> None:
+    """Clear the pairs in ``possible`` that can't be among the ``k`` largest products of their row of ``a``.
+
+    The vectors must be short enough for exact products.  Equal products stay.
+    """
+    if np.count_nonzero(possible) * 16 <= possible.size:
+        return
+    score = np.where(possible, a @ b.T, -np.inf)
+    least = limit
+    if k < score.shape[1] and np.count_nonzero(score >= limit[:, None]) > 4 * k * len(a):
+        least = np.maximum(limit, np.partition(score, -k, axis=1)[:, -k])
+    possible &= score >= least[:, None]
+
+
 def whole_products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """Exact products of vectors of whole numbers; one beyond a long becomes its limit.
 
@@ -75,6 +105,7 @@ def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ro
     order = np.argsort(-(rows**2).sum(axis=1), kind="stable")  # large products early make sharp limits
     ids, rows = ids[order], rows[order]
     of_rows = [segment_statistics(rows, s) for s in SEGMENTS]
+    exact = not len(rows) or not len(queries) or np.linalg.norm(rows, axis=1).max() * np.linalg.norm(queries, axis=1).max() < 2.0**53
     found = [tuple(np.empty(0, np.int64) for _ in range(3))]
     for a in range(0, len(queries), _QUERIES):
         q, own = queries[a : a + _QUERIES], query_ids[a : a + _QUERIES]
@@ -82,15 +113,12 @@ def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ro
         limit = np.full(len(q), -np.inf)
         best = tuple(np.empty(0, np.int64) for _ in range(3))
         for b in range(0, len(rows), _ROWS):
-            # The bounds are floating point; one unit of slack keeps them above any integer product.
-            bound = of_queries[0] @ of_rows[0][b : b + _ROWS].T
-            i, j = np.nonzero(bound * (1 + 1e-9) + 1 >= limit[:, None])
-            for level in range(1, len(SEGMENTS)):
-                bound = products(of_queries[level], of_rows[level][b : b + _ROWS], i, j)
-                keep = bound * (1 + 1e-9) + 1 >= limit[i]
-                i, j = i[keep], j[keep]
-            keep = own[i] != ids[b + j]
-            i, j = i[keep], j[keep]
+            possible = own[:, None] != ids[b : b + _ROWS]
+            for of_query, of_row in zip(of_queries, of_rows, strict=True):
+                rule_out(possible, of_query, of_row[b : b + _ROWS], limit)
+            if exact:
+                keep_best(possible, q, rows[b : b + _ROWS], limit, k)
+            i, j = np.nonzero(possible)
             score = whole_products(q, rows[b : b + _ROWS], i, j)
             keep = score >= limit[i]
             i, new, score = (np.concatenate(x) for x in zip(best, (i[keep], ids[b + j[keep]], score[keep]), strict=True))

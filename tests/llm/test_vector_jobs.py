@@ -205,3 +205,16 @@ def test_exact_search_with_very_large_components(spark, tmp_path):
         score = {i: max(min(sum(a * b for a, b in zip(whole[q], v, strict=True)), 2**63 - 1), 1 - 2**63) for i, v in enumerate(whole) if i != q}
         ranked = sorted(score.items(), key=lambda item: (-item[1], item[0]))[:20]
         assert [got[q, k + 1] for k in range(20)] == ranked
+
+
+def test_exact_search_lists_few_pairs_of_vectors_without_structure(monkeypatch):
+    x = np.floor(64 * np.random.default_rng(2).standard_normal((6000, 32)))
+    listed = []
+    exact = vector_search.whole_products
+    monkeypatch.setattr(vector_search, "whole_products", lambda a, b, i, j: listed.append(len(i)) or exact(a, b, i, j))
+    ids = np.arange(len(x))
+    i, found, score = vector_search.best_matches(ids[::20], x[::20], ids, x, 10)
+    for q in range(0, 300, 60):
+        best = sorted((-int(x[20 * q] @ x[r]), r) for r in ids if r != 20 * q)[:10]
+        assert [(-s, r) for r, s in zip(found[i == q].tolist(), score[i == q].tolist(), strict=True)] == best
+    assert sum(listed) < 0.02 * 300 * len(x)
