@@ -9,8 +9,7 @@ times its size, so only suffixes that can matter are sorted:
    its ``ANCHOR``-byte substrings.  Equal strings have equal anchors, so strings
    whose anchor occurs once in the corpus are unique.
 3. The surroundings of the other anchors meet by anchor.  Where they differ,
-   the suffixes that start in them are sorted by merging: two suffixes are
-   compared by a binary search for their common extension over prefix hashes.
+   the suffixes that start in them are sorted, a few bytes at a time.
    Neighbours that agree over the span are compared byte by byte before they
    count as equal, and the smallest document of each class keeps the string.
 4. The found spans return to their blocks, where they are cut out.
@@ -82,53 +81,27 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def suffix_order(text: np.ndarray, starts: np.ndarray, group: np.ndarray, length: int = SPAN) -> np.ndarray:
     """Order of the suffixes of ``text`` at ``starts`` by ``group`` and their first ``length`` bytes.
 
-    ``group`` must be sorted.  A merge sort of all groups at once: in each round
-    every suffix finds its place in the neighbouring run by binary search.
+    ``group`` must be sorted.  All suffixes are sorted by a few bytes at once; those that still
+    agree with another one go on to the next bytes.  Equal suffixes keep their order.
     """
-    up, down = _POWERS.upto(len(text) + 1)
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum((text.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
-
-    def less(u: np.ndarray, v: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
-        common = np.zeros(len(u), np.int64)
-        base_u, base_v, scale_u, scale_v = sums[u], sums[v], down[u], down[v]
-        step = 1 << (length.bit_length() - 1)
-        while step:
-            longer = np.minimum(common + step, length)
-            same = (sums[u + longer] - base_u) * scale_u == (sums[v + longer] - base_v) * scale_v
-            common = np.where(same, longer, common)
-            step //= 2
-        tie = common == length
-        at = np.minimum(common, length - 1)
-        return np.where(tie, or_equal, text[u + at] < text[v + at])
-
-    order = np.arange(len(starts))
-    first = np.searchsorted(group, group)
-    size = np.searchsorted(group, group, "right") - first
-    width = 1
-    while len(size) and width < size.max():
-        slot = np.flatnonzero(size > width)
-        place = slot - first[slot]
-        run = place // width
-        other = first[slot] + (run ^ 1) * width
-        end = first[slot] + size[slot]
-        low, high = np.minimum(other, end), np.minimum(other + width, end)
-        begin = low.copy()
-        own = starts[order[slot]]
-        later = (run & 1).astype(bool)  # ties keep the left run first
-        open_ = np.flatnonzero(low < high)
-        while len(open_):
-            middle = (low[open_] + high[open_]) // 2
-            before = less(starts[order[middle]], own[open_], later[open_])
-            low[open_[before]] = middle[before] + 1
-            high[open_[~before]] = middle[~before]
-            open_ = open_[low[open_] < high[open_]]
-        target = first[slot] + (run & ~1) * width + (place - run * width) + (low - begin)
-        merged = order.copy()
-        merged[target] = order[slot]
-        order = merged
-        width *= 2
-    return order
+    words = np.ndarray(len(text), ">u8", np.r_[text, np.zeros(8, np.uint8)], strides=(1,)).astype(np.uint64)
+    width = (64 - len(starts).bit_length()) // 8
+    place = np.searchsorted(group, group).astype(np.uint64)  # the first place that a suffix may take
+    tied = np.arange(len(starts))
+    for at in range(0, length, width):
+        if not len(tied):
+            break
+        bits = 8 * min(width, length - at)
+        key = place[tied] << np.uint64(bits) | words[np.minimum(starts[tied] + at, len(text) - 1)] >> np.uint64(64 - bits)
+        sort = np.argsort(key)
+        key, tied = key[sort], tied[sort]
+        before = key >> np.uint64(bits)
+        slots = np.arange(len(key))
+        new_class, new_value = (np.r_[True, x[1:] != x[:-1]] for x in (before, key))
+        first_of_class, first_of_value = (np.maximum.accumulate(np.where(x, slots, 0)) for x in (new_class, new_value))
+        place[tied] = before + (first_of_value - first_of_class).astype(np.uint64)
+        tied = tied[~(new_value & np.r_[new_value[1:], True])]
+    return np.argsort(place, kind="stable")
 
 
 def _rows(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -225,6 +198,11 @@ def split_common(data: np.ndarray, anchor: np.ndarray, first: np.ndarray, last:
     return np.r_[anchor[rest], own], np.r_[first[rest], at], np.r_[last[rest], at], np.r_[doc[rest], held], np.r_[np.zeros(rest.sum(), bool), settled]
 
 
+def _steps(values: np.ndarray) -> bytes:
+    """Each value's difference from the one before, which compresses well where values rise slowly."""
+    return np.diff(values.astype("<i8"), prepend=0).tobytes()
+
+
 def _stored(docs: DataFrame, others: list[str]) -> DataFrame:
     """Documents in compressed blocks: ``block``, their ids, where each text ends, the bytes, and the ``others`` of their columns."""
 
@@ -305,26 +283,29 @@ def repeated_runs(blocks: DataFrame, buckets: int) -> DataFrame:
                 to = (anchor % np.uint64(buckets)).astype(np.int64)
                 for b in np.unique(to[~settled]):
                     at = np.flatnonzero((to == b) & ~settled)
-                    out.append((int(b), anchor[at].astype("<u8").tobytes(), first[at], last[at], doc[at], text[at]))
+                    out.append((int(b), anchor[at].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes(), first[at], last[at], doc[at], text[at]))
                 yield pa.RecordBatch.from_pylist(
-                    [{"bucket": b, "block": row["block"], "anchor": a, "first": f.astype("<i4").tobytes(), "last": e.astype("<i4").tobytes(), "doc": d.astype("<i8").tobytes(), "text": squeeze.compress(t.tobytes())} for b, a, f, e, d, t in out],
+                    [{"bucket": b, "block": row["block"], "anchor": a, "text": squeeze.compress(t.tobytes())} | {n: squeeze.compress(_steps(x)) for n, x in (("first", f), ("last", e - f), ("doc", d))} for b, a, f, e, d, t in out],
                     _PLACES,
                 )
 
     def settle(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
+        opened = zstandard.ZstdDecompressor()
+        rows = [r | {n: np.cumsum(np.frombuffer(opened.decompress(r[n]), "<i8")) for n in ("first", "last", "doc")} for r in table.to_pylist()]
         done = [r for r in rows if r["bucket"] < 0]
         rest = [r for r in rows if r["bucket"] >= 0]
-        out = [(r["block"], np.frombuffer(r["first"], "<i4"), np.frombuffer(r["last"], "<i4") + SPAN) for r in done]
+        out = [(r["block"], r["first"].astype("<i4"), (r["first"] + r["last"] + SPAN).astype("<i4")) for r in done]
         if rest:
-            join = lambda name, kind: np.frombuffer(b"".join(r[name] for r in rest), kind)
-            anchor, first, last, doc = join("anchor", "<u8"), join("first", "<i4"), join("last", "<i4"), join("doc", "<i8")
-            text = np.frombuffer(b"".join(zstandard.ZstdDecompressor().decompress(r["text"]) for r in rest), np.uint8).reshape(-1, _WIDE)
-            spans = (last - first + 1).astype(np.int64)
+            first, last, doc = (np.concatenate([r[name] for r in rest]) for name in ("first", "last", "doc"))
+            anchor = np.zeros((len(first), 8), np.uint8)
+            anchor[:, :5] = np.frombuffer(b"".join(r["anchor"] for r in rest), np.uint8).reshape(-1, 5)
+            anchor = anchor.view("<u8").ravel()
+            text = np.frombuffer(b"".join(opened.decompress(r["text"]) for r in rest), np.uint8).reshape(-1, _WIDE)
+            spans = last + 1
             smallest, at = first_documents(text, anchor, spans, doc)
             gone = smallest < np.repeat(doc, spans)
-            place = np.repeat(first.astype(np.int64) - at[:-1], spans) + np.arange(at[-1])
-            block = np.repeat(np.repeat(np.arange(len(rest)), [len(r["doc"]) // 8 for r in rest]), spans)[gone]
+            place = np.repeat(first - at[:-1], spans) + np.arange(at[-1])
+            block = np.repeat(np.repeat(np.arange(len(rest)), [len(r["doc"]) for r in rest]), spans)[gone]
             place = place[gone]
             edge = np.flatnonzero(np.r_[True, (place[1:] != place[:-1] + 1) | (block[1:] != block[:-1])]) if len(place) else np.empty(0, np.int64)
             start, end, block = place[edge], place[np.r_[edge[1:], len(place)] - 1] + SPAN if len(place) else edge, block[edge]

@@ -79,6 +79,15 @@ def test_suffix_order_sorts_by_group_and_text():
     assert keys == sorted(keys) and sorted(order) == list(range(500))
 
 
+def test_a_million_suffixes_are_sorted_in_a_few_seconds():
+    text = np.random.default_rng(5).integers(97, 99, 1_000_100).astype(np.uint8)
+    starts = np.arange(1_000_000)
+    started = time.process_time()
+    order = repeated_spans.suffix_order(text, starts, starts // 100_000)
+    assert time.process_time() - started < 4
+    assert order[:100_000].max() == 99_999 and bytes(text[order[0] :][:50]) == min(bytes(text[s : s + 50]) for s in range(100_000))
+
+
 def shingle_sets(texts):
     out = {}
     for d, t in texts.items():
