@@ -19,11 +19,12 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm.text import slices
+from payscope.llm.text import LOWER, slices, text_bytes
 from payscope.session import materialize
 from payscope.sources.tables import read_table
 
@@ -45,7 +46,8 @@ class WordTokenizer:
     mark; the others one by one.  Some letters do not join their word, as they
     turn into a letter and an accent; the tokenizer itself is asked about each.
 
-    Once the cache is full, the words used since it was last full are kept.
+    The cache is two Arrow columns, which take a tenth of the memory of a dictionary.
+    Once it is full, the words used since it was last full are kept.
     """
 
     def __init__(self, path: str) -> None:
@@ -54,14 +56,18 @@ class WordTokenizer:
         self.model = Tokenizer.from_file(path)
         self.ends = np.zeros(self.model.get_vocab_size(), bool)
         self.ends[[i for word, i in self.model.get_vocab().items() if word.endswith("</w>")]] = True
-        self.words: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.words = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_binary())
+        self.used = np.zeros(0, bool)
         self.seen: set[str] = set()
         self.joins: set[str] = set()
-        self.marks = {m: self._ids(m.decode()) for m in (b",", b".")}
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _each(self, texts: list[str]) -> pa.Array:
+        return pa.array([np.array(got.ids, "<u4").tobytes() for got in self.model.encode_batch_fast(texts, add_special_tokens=False)], pa.large_binary())
+
+    def _add(self, words: pa.Array, ids: pa.Array) -> None:
+        self.words, self.ids = pa.concat_arrays([self.words, words]), pa.concat_arrays([self.ids, ids])
+        self.used = np.r_[self.used, np.zeros(len(words), bool)]
 
     def _joining(self, texts: list[str]) -> list[bool]:
         """Whether each text is made of letters that stay one word with their neighbours."""
@@ -71,35 +77,58 @@ class WordTokenizer:
         self.joins.update(c for c, got in zip(letters, between, strict=True) if c.isalpha() and self.ends[got.ids].sum() == 1)
         return [t.isalpha() and (t.isascii() or self.joins.issuperset(t)) for t in texts]
 
-    def _learn(self, words: list[bytes]) -> None:
-        bare = {w: w[:-1] if w[-1:] in self.marks and w[:-1] else w for w in words}
-        fresh = [w for w in dict.fromkeys(bare.values()) if w not in self.words]
-        texts = [w.decode() for w in fresh]
-        lettered = self._joining(texts)
-        plain = [t for t, k in zip(texts, lettered, strict=True) if k]
-        if plain:
-            ids = np.array(self.model.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
-            packed, cuts = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            self.words.update(zip((t.encode() for t in plain), (packed[a:b] for a, b in zip([0, *cuts[:-1]], cuts, strict=True)), strict=True))
-        others = [t for t, k in zip(texts, lettered, strict=True) if not k]
-        for text, got in zip(others, self.model.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.words[text.encode()] = np.array(got.ids, "<u4").tobytes()
-        for word, stem in bare.items():
-            if word != stem:  # a mark after a joining letter is a token of its own; after anything else it may join it
-                joined = stem[-1:].isalpha() or stem.decode()[-1] in self.joins
-                self.words[word] = self.words[stem] + self.marks[word[-1:]] if joined else self._ids(word.decode())
+    def _learn(self, words: pa.Array) -> None:
+        """Add words that the cache lacks."""
+        marked = pc.and_(pc.or_(pc.ends_with(words, ","), pc.ends_with(words, ".")), pc.greater(pc.binary_length(words), 1))
+        whole, words = words.filter(pc.invert(marked)), words.filter(marked)
+        stems = pc.utf8_slice_codeunits(words, 0, -1)
+        fresh = pa.concat_arrays([whole, stems]).unique()
+        fresh = fresh.filter(pc.invert(pc.is_in(fresh, value_set=self.words)))
+        lettered = pc.ascii_is_alpha(fresh).to_numpy(zero_copy_only=False).copy()
+        lettered[~lettered] = self._joining(fresh.filter(pa.array(~lettered)).to_pylist())
+        plain, others = fresh.filter(pa.array(lettered)), fresh.filter(pa.array(~lettered))
+        if len(plain):
+            ids = np.array(self.model.encode_batch_fast([" ".join(plain.to_pylist())], add_special_tokens=False)[0].ids, "<u4")
+            cuts = np.r_[0, 4 * np.flatnonzero(self.ends[ids]) + 4]
+            if len(cuts) != len(plain) + 1:
+                raise ValueError("the tokenizer does not end every word with a token of its own kind")
+            self._add(plain, pa.Array.from_buffers(pa.large_binary(), len(plain), [None, pa.py_buffer(cuts), pa.py_buffer(ids)]))
+        self._add(others, self._each(others.to_pylist()))
+        # A mark after a joining letter is a token of its own; after anything else it may join it.
+        last = pc.utf8_slice_codeunits(stems, -1)
+        joined = pc.or_(pc.ascii_is_alpha(last), pc.is_in(last, value_set=pa.array(list(self.joins), pa.large_string())))
+        of_stems = self.ids.take(pc.index_in(stems.filter(joined), value_set=self.words))
+        comma, stop = self._each([",", "."])
+        marks = pc.if_else(pc.ends_with(words.filter(joined), ","), comma, stop)
+        self._add(words.filter(joined), pc.binary_join_element_wise(of_stems, marks, pa.scalar(b"", pa.large_binary())))
+        rest = words.filter(pc.invert(joined))
+        self._add(rest, self._each(rest.to_pylist()))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and where each text's begin (and the last one's end); a null has none."""
+        data, offsets = text_bytes(texts)
+        lower = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(LOWER[data])])
+        split = pc.ascii_split_whitespace(lower)
+        coded = split.flatten().dictionary_encode()
+        if np.count_nonzero(self.used) > _CACHED_WORDS:
+            kept = pa.array(self.used)
+            self.words, self.ids = self.words.filter(kept), self.ids.filter(kept)
+            self.used = np.zeros(len(self.words), bool)
+        place = pc.index_in(coded.dictionary, value_set=self.words)
+        if place.null_count:
+            known, new = len(self.words), coded.dictionary.filter(place.is_null())
+            self._learn(new)
+            place = pc.replace_with_mask(place, place.is_null(), pc.add(pc.index_in(new, value_set=self.words[known:]), pa.scalar(known, pa.int32())))
+        self.used[place.to_numpy()] = True
+        ids = self.ids.take(place).take(coded.indices)
+        _, at, packed = ids.buffers()
+        # The ids of a text's words lie one after the other, so its own begin where those of its first word do.
+        begin = np.frombuffer(at, np.int64)[split.offsets.to_numpy()] // 4 if len(ids) else np.zeros(len(texts) + 1, np.int64)
+        return np.frombuffer(packed or b"", "<u4")[: begin[-1]], begin
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").encode().lower().split() for t in texts]
-        if len(self.words) > _CACHED_WORDS:
-            self.words, self.older = {}, self.words
-        new = set().union(*split).difference(self.words)
-        known = new.intersection(self.older)
-        self.words.update(zip(known, map(self.older.__getitem__, known), strict=True))
-        new -= known
-        if new:
-            self._learn(list(new))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        ids, begin = self.encode(pa.array(texts, pa.string()))
+        return [ids[a:b].tobytes() for a, b in zip(begin[:-1], begin[1:], strict=True)]
 
 
 @cache
@@ -116,11 +145,13 @@ def tokenize(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(tokenizer)
-        end = np.array([END_TOKEN], "<u4").tobytes()
+        encode = word_tokenizer(tokenizer).encode
         for part in slices(batches, limit=4 << 20):
-            ids = [np.frombuffer(i + end, "<u4").astype(dtype).tobytes() for i in encode(part["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            ids, begin = encode(part["text"])
+            ids = np.insert(ids.astype(dtype), begin[1:], END_TOKEN)
+            begin = ((begin + np.arange(len(begin))) * ids.itemsize).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, pa.py_buffer(begin), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], packed], ["doc_id", "ids"])
 
     dtype = "<u2" if vocabulary(tokenizer) <= 1 << 16 else "<u4"
     kind = docs.schema["doc_id"].dataType.simpleString()

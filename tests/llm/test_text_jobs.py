@@ -8,11 +8,13 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import unicodedata
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -305,3 +307,14 @@ def test_cached_token_ids_of_every_character(monkeypatch):
     for at in range(0, len(texts), 5000):
         for text, got, want in zip(texts[at : at + 5000], encode(texts[at : at + 5000]), plain[at : at + 5000], strict=True):
             assert np.frombuffer(got, "<u4").tolist() == want.ids, text
+
+
+def test_cached_words_take_little_memory():
+    encode = packing.WordTokenizer(packing.default_tokenizer())
+    words = [np.base_repr(n, 26).lower() for n in range(10**7, 10**7 + 100_000)]
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    encode([" ".join(words)])
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 100 * len(words)
