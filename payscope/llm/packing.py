@@ -34,7 +34,7 @@ END_TOKEN = 1
 SHARD_TOKENS = 2_000_000
 QUERY_TOKENS = 16
 K1, B = 1.2, 0.75
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 200_000
 
 
 class WordTokenizer:
@@ -77,13 +77,14 @@ class WordTokenizer:
         self.joins.update(c for c, got in zip(letters, between, strict=True) if c.isalpha() and self.ends[got.ids].sum() == 1)
         return [t.isalpha() and (t.isascii() or self.joins.issuperset(t)) for t in texts]
 
-    def _learn(self, words: pa.Array) -> None:
-        """Add words that the cache lacks."""
-        marked = pc.and_(pc.or_(pc.ends_with(words, ","), pc.ends_with(words, ".")), pc.greater(pc.binary_length(words), 1))
+    def _learn(self, words: pa.Array, marked: pa.Array, stems: pa.Array, known_stems: pa.Array) -> None:
+        """Add words that the cache lacks.
+
+        ``stems`` are the ``marked`` ones without their mark, and ``known_stems`` the places of those in the cache.
+        """
+        known = len(self.words)
         whole, words = words.filter(pc.invert(marked)), words.filter(marked)
-        stems = pc.utf8_slice_codeunits(words, 0, -1)
-        fresh = pa.concat_arrays([whole, stems]).unique()
-        fresh = fresh.filter(pc.invert(pc.is_in(fresh, value_set=self.words)))
+        fresh = pa.concat_arrays([whole, stems.filter(known_stems.is_null())]).unique()
         lettered = pc.ascii_is_alpha(fresh).to_numpy(zero_copy_only=False).copy()
         lettered[~lettered] = self._joining(fresh.filter(pa.array(~lettered)).to_pylist())
         plain, others = fresh.filter(pa.array(lettered)), fresh.filter(pa.array(~lettered))
@@ -97,13 +98,18 @@ class WordTokenizer:
         # A mark after a joining letter is a token of its own; after anything else it may join it.
         last = pc.utf8_slice_codeunits(stems, -1)
         joined = pc.or_(pc.ascii_is_alpha(last), pc.is_in(last, value_set=pa.array(list(self.joins), pa.large_string())))
-        of_stems = self.ids.take(pc.index_in(stems.filter(joined), value_set=self.words))
+        of_stems = self.ids.take(self._with_late(known_stems, stems, known).filter(joined))
         comma, stop = self._each([",", "."])
         marks = pc.if_else(pc.ends_with(words.filter(joined), ","), comma, stop)
         self._add(words.filter(joined), pc.binary_join_element_wise(of_stems, marks, pa.scalar(b"", pa.large_binary())))
         rest = words.filter(pc.invert(joined))
         self._add(rest, self._each(rest.to_pylist()))
 
+    def _with_late(self, places: pa.Array, words: pa.Array, known: int) -> pa.Array:
+        """Places of ``words`` in the cache, of which those that are null yet lie behind the first ``known``."""
+        late = pc.index_in(words.filter(places.is_null()), value_set=self.words[known:])
+        return pc.replace_with_mask(places, places.is_null(), pc.add(late, pa.scalar(known, pa.int32())))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and where each text's begin (and the last one's end); a null has none."""
         data, offsets = text_bytes(texts)
@@ -114,11 +120,16 @@ class WordTokenizer:
             kept = pa.array(self.used)
             self.words, self.ids = self.words.filter(kept), self.ids.filter(kept)
             self.used = np.zeros(len(self.words), bool)
-        place = pc.index_in(coded.dictionary, value_set=self.words)
+        words = coded.dictionary
+        marked = pc.and_(pc.or_(pc.ends_with(words, ","), pc.ends_with(words, ".")), pc.greater(pc.binary_length(words), 1))
+        stems = pc.utf8_slice_codeunits(words.filter(marked), 0, -1)
+        found = pc.index_in(pa.concat_arrays([words, stems]), value_set=self.words)
+        place, of_stems = found[: len(words)], found[len(words) :]
         if place.null_count:
-            known, new = len(self.words), coded.dictionary.filter(place.is_null())
-            self._learn(new)
-            place = pc.replace_with_mask(place, place.is_null(), pc.add(pc.index_in(new, value_set=self.words[known:]), pa.scalar(known, pa.int32())))
+            known, new = len(self.words), place.is_null()
+            new_stems = new.filter(marked)
+            self._learn(words.filter(new), marked.filter(new), stems.filter(new_stems), of_stems.filter(new_stems))
+            place = self._with_late(place, words, known)
         self.used[place.to_numpy()] = True
         ids = self.ids.take(place).take(coded.indices)
         _, at, packed = ids.buffers()
