@@ -152,6 +152,24 @@ def test_near_duplicates_match_all_pairs(docs):
     assert got == {r.doc_id: group.get(r.doc_id, r.doc_id) for r in docs.collect()}
 
 
+def test_near_duplicate_steps_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files():
+        return {name for top in disk.localDirs() for _, _, names in os.walk(top.getPath()) for name in names if name.startswith("shuffle_")}
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, old = spark.conf.get(setting), files()
+    texts = [(i, f"a b c d e f g h {i % 7} i j k l m n o p q r s t u v w x y z") for i in range(40)]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    deadline = time.time() + 20
+    while files() - old and time.time() < deadline:
+        time.sleep(0.2)
+    assert not files() - old
+    assert spark.conf.get(setting) == before
+    assert groups.count() == 40
+
+
 def test_benchmark_overlap_matches_brute_force(spark, docs):
     texts = {r.doc_id: r.text for r in docs.collect()}
     items = [(1, " ".join(texts[5].split()[:12]).upper()), (2, "É ü"), (3, "c ab c"), (4, None), (5, "!!"), (1, texts[3])]
