@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,18 @@ def test_cross_validation_laws(spark, data_root, tmp_path):
         assert sum(r.ap for r in mine) / 2 > 5 * frauds / n
 
 
+def test_all_five_folds_train_at_once(spark, data_root, monkeypatch):
+    met = threading.Barrier(5)
+
+    def fit(*_):
+        met.wait(60)
+        raise InterruptedError("all folds are here")
+
+    monkeypatch.setattr(validation, "fit_card_model", fit)
+    with pytest.raises(InterruptedError):
+        validation.cross_validate_models(spark, f"{data_root}/sf0.01")
+
+
 def test_folds_without_a_class_to_train_on_have_no_areas(spark, data_root, tmp_path):
     cards = read_table(spark, f"{data_root}/sf0.001", "card_rows").filter("Class = 0").limit(20)
     cards.write.parquet(str(tmp_path / "card_rows.parquet"))
