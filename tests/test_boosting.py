@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from payscope.operators import boosting
+from payscope.operators import boosting, tree_growth
 from payscope.plans import models
 from payscope.sources.tables import clean_transactions, read_table
 
@@ -60,6 +60,26 @@ def test_each_block_saves_only_its_own_trees(rows, tmp_path):
     assert [w for part in saved for w in part.treeWeights] == model.treeWeights == [1.0, 0.05, 0.05, 0.05, 0.05]
 
 
+def test_each_tree_of_a_small_table_takes_one_job(spark, rows, tmp_path):
+    jobs = {}
+    for n in (2, 8):
+        spark.sparkContext.setJobGroup(f"{tmp_path}-{n}", "boosting")
+        boosting.boost(rows, str(tmp_path / str(n)), n_trees=n, row_share=0.8, column_share="0.8")
+        jobs[n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{tmp_path}-{n}"))
+    spark.sparkContext.setJobGroup("tests", "tests")
+    assert jobs[8] - jobs[2] == 6
+
+
+def test_same_trees_in_one_task_and_over_many(rows, tmp_path, monkeypatch):
+    spread = rows.repartition(3, "txn_id").persist()
+    settings = {"n_trees": 4, "bins": 255, "row_share": 0.8, "column_share": "0.8", "seed": 1}
+    together = boosting.boost(spread, str(tmp_path / "together"), **settings)
+    monkeypatch.setattr(tree_growth, "ROWS_IN_ONE_TASK", 0)
+    monkeypatch.setattr(tree_growth, "PARTS_SUMMED_AT_ONCE", 2)
+    apart = boosting.boost(spread, str(tmp_path / "apart"), **settings)
+    assert scores(apart, rows) == pytest.approx(scores(together, rows), abs=1e-9)
+
+
 def test_training_rows_are_spread_over_the_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     partitions = {n: models.sized_for_trees(spark.range(n), n).rdd.getNumPartitions() for n in (0, 9_000, 40_000, 1_000_000)}
